@@ -286,6 +286,3 @@ def doctors_parquet_extract(
     finally:
         star.release()
     return spark.read.parquet(path)
-
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["RAW_COLUMNS"]
