@@ -94,13 +94,21 @@ def _cleaned_scalar(c: str) -> Column:
 def clean_records(raw: DataFrame, keep_run: bool = True) -> DataFrame:
     """Raw text records -> typed records, one row per input row, before any explode.
 
-    Ints, doubles and the start date are parsed; the seven multi-valued columns become arrays;
-    other text keeps its case and white space.
+    Ints, doubles and the start date are parsed; the seven multi-valued columns become arrays
+    (columns that already hold arrays are kept, with missing lists made empty); other text
+    keeps its case and white space.
     """
-    cols = [
-        (_multivalue(c) if c in MULTI_VALUED_COLUMNS else _cleaned_scalar(c)).alias(c)
-        for c in RAW_COLUMNS
-    ]
+    types = {f.name: f.dataType for f in raw.schema.fields}
+
+    def cleaned(c: str) -> Column:
+        if c not in MULTI_VALUED_COLUMNS:
+            return _cleaned_scalar(c)
+        if isinstance(types[c], T.ArrayType):
+            # Lists taken straight from page markup need no text parsing.
+            return F.coalesce(F.col(c), F.array().cast("array<string>"))
+        return _multivalue(c)
+
+    cols = [cleaned(c).alias(c) for c in RAW_COLUMNS]
     if keep_run:
         cols.append(F.col(RUN_COLUMN))
     return raw.select(*cols)
