@@ -348,3 +348,30 @@ def approx_staff_quantiles_by_level(spark: SparkSession, source_dir: str) -> Dat
         "facility_level", "r.measure",
         *[F.col("r.q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p90", "p99"])],
     )
+
+
+def record_validation_quarantine(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check every raw record; store passing rows and, separately, failing rows with reasons.
+
+    Returns one row per record with its reasons and whether it was quarantined.
+    """
+    import os
+
+    from facstar.operators.validation import split_by_reasons, with_reasons
+    from facstar.session import fresh_dir
+
+    root = output_dir or fresh_dir(spark, "validation")
+    checked = with_reasons(raw_records(spark, source_dir), read_gazetteer(spark, source_dir))
+    clean, bad = split_by_reasons(checked)
+    clean.write.mode("overwrite").parquet(os.path.join(root, "clean"))
+    bad.write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
+    stored_clean = spark.read.parquet(os.path.join(root, "clean")).select(
+        "facility_code", RUN_COLUMN, F.array().cast("array<string>").alias("reasons"),
+        F.lit(False).alias("quarantined"),
+    )
+    stored_bad = spark.read.parquet(os.path.join(root, "quarantine")).select(
+        "facility_code", RUN_COLUMN, "reasons", "quarantined"
+    )
+    return stored_clean.unionByName(stored_bad)
