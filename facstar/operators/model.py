@@ -7,6 +7,7 @@ violations of the model's foreign keys and NOT NULL key columns.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,13 +60,41 @@ def model_columns(spark: SparkSession, model_tables: Mapping[str, DataFrame]) ->
     )
 
 
+def dense_key_range(dim: DataFrame, key: str) -> int | None:
+    """n when the dimension's keys are exactly 1..n (no nulls, gaps or repeats), else None."""
+    r = dim.agg(
+        F.count(F.lit(1)).alias("rows"), F.count(key).alias("keys"),
+        F.count_distinct(key).alias("distinct"), F.min(key).alias("lo"), F.max(key).alias("hi"),
+    ).first()
+    if r["rows"] == 0:
+        return 0
+    dense = r["rows"] == r["keys"] == r["distinct"] == r["hi"] and r["lo"] == 1
+    return int(r["hi"]) if dense else None
+
+
 def orphan_counts(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign key: fact rows whose key is null or missing from the dimension.
 
-    `dimensions` maps each key column to the dimension holding it.
+    `dimensions` maps each key column to the dimension holding it. For a dimension whose keys
+    are exactly 1..n, a key is present iff it lies in that range, so all such keys are checked
+    in one aggregate pass over the fact; any other dimension is checked with an anti join.
     """
+    with ThreadPoolExecutor(max_workers=len(KEY_COLUMNS)) as pool:
+        found = pool.map(lambda k: dense_key_range(dimensions[k], k), KEY_COLUMNS)
+    ranges = dict(zip(KEY_COLUMNS, found))
+    dense = [k for k in KEY_COLUMNS if ranges[k] is not None]
     parts = []
+    if dense:
+        outside = fact.agg(*[
+            F.count_if(F.col(k).isNull() | (F.col(k) < 1) | (F.col(k) > ranges[k])).alias(k)
+            for k in dense
+        ])
+        parts.append(outside.select(F.explode(F.array(*[
+            F.struct(F.lit(k).alias("fk"), F.col(k).cast("bigint").alias("orphans")) for k in dense
+        ])).alias("r")).select("r.fk", "r.orphans"))
     for key in KEY_COLUMNS:
+        if ranges[key] is not None:
+            continue
         dim_keys = dimensions[key].select(key).distinct()
         parts.append(
             fact.select(key).join(dim_keys, key, "left_anti")

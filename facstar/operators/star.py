@@ -132,11 +132,14 @@ class Star:
     def fact(self) -> DataFrame:
         """Distinct (six keys, seventeen measures), sorted by institution_key.
 
-        The sort also orders by the remaining columns so a very common key can still be
-        split across range partitions.
+        One range shuffle on the whole row serves both steps: equal rows land in the same
+        partition, so `distinct` needs no second exchange, and sorting each partition then
+        orders the whole table. Ordering by all columns, not the key alone, lets a very
+        common key be split across partitions.
         """
-        distinct = self.keyed_flat().select(*FACT_COLUMNS).distinct()
-        return distinct.orderBy(*[F.col(c).asc_nulls_first() for c in FACT_COLUMNS])
+        order = [F.col(c).asc_nulls_first() for c in FACT_COLUMNS]
+        rows = self.keyed_flat().select(*FACT_COLUMNS)
+        return rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
 
     def doctors(self) -> DataFrame:
         """Keyed flat rows with a positive doctor count; keys come from all rows."""

@@ -39,3 +39,17 @@ def test_attach_key_keeps_every_row(spark, tuples):
         joined = attach_key(tuples, keyed, cols, "k", broadcast_limit=limit)
         assert joined.count() == tuples.count()
         assert joined.where(F.col("k").isNull()).count() == 0
+
+
+def test_orphan_counts_both_paths(spark):
+    from facstar.operators.model import orphan_counts
+    from facstar.schema import KEY_COLUMNS
+
+    fact = spark.createDataFrame(
+        [(1, 1, 1, 1, 1, 1), (2, 2, 2, 2, 2, 2), (None, 3, 3, 3, 3, 9)], ",".join(f"{k} int" for k in KEY_COLUMNS)
+    )
+    dense = {k: spark.createDataFrame([(1,), (2,), (3,)], f"{k} int") for k in KEY_COLUMNS}
+    # A dimension with a gap is checked by anti join instead of by range.
+    dense["SS_key"] = spark.createDataFrame([(1,), (2,), (4,)], "SS_key int")
+    got = {r.fk: r.orphans for r in orphan_counts(fact, dense).collect()}
+    assert got == {"institution_key": 1, "loc_key": 0, "contacts_key": 0, "DO_key": 0, "CS_key": 0, "SS_key": 1}
