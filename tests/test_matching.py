@@ -100,3 +100,20 @@ def test_components_match_union_find(spark):
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"), star_edges(m))
     assert {r.node: r.component for r in got.collect()} == want
     assert got.where(F.col("component") > F.col("node")).count() == 0
+
+
+def test_service_regions_cover_each_located_facility(spark, data_dir):
+    import os
+
+    from facstar.plans.matching import facility_service_regions
+
+    out = facility_service_regions(spark, os.path.join(data_dir, "sf0.01"))
+    rows = out.collect()
+    assert len({r.facility_code for r in rows}) == len(rows)
+    # A region never spans two states, and its size matches its member count.
+    by_region = {}
+    for r in rows:
+        by_region.setdefault(r.region_id, []).append(r)
+    for members in by_region.values():
+        assert len({m.state for m in members}) == 1
+        assert all(m.region_facilities == len(members) for m in members)
