@@ -9,7 +9,7 @@ as BIGINT, so every ordering says NULLS FIRST and keys are cast to INTEGER.
 from __future__ import annotations
 
 from facstar.functions.clean import DECIMAL_PATTERN, LENIENT_INT_PATTERN
-from facstar.functions.text import WHITE_SPACE_CHARS
+from facstar.functions.text import WHITE_SPACE_CHARS, WHITE_SPACE_CLASS
 from facstar.schema import (
     COMMON_SERVICES,
     CONTACTS,
@@ -19,11 +19,13 @@ from facstar.schema import (
     FACT_COLUMNS,
     INSTITUTION,
     LOCATION,
+    MEASURE_COLUMNS,
     MULTI_VALUED_COLUMNS,
     RAW_COLUMNS,
     SCALAR_COLUMNS,
     SERVICE_LABELS,
     STAFF_COLUMNS,
+    WEEKDAYS,
 )
 
 WS = "(" + " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE_CHARS) + ")"
@@ -329,6 +331,304 @@ SELECT scraped_at, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
 FROM per_row GROUP BY scraped_at HAVING sum(n) > count(*)
 """
 
+
+
+
+def _fold_collapsed(x: str) -> str:
+    return f"lower(regexp_replace(trim({x}, {WS}), '{WHITE_SPACE_CLASS}+', ' ', 'g'))"
+
+
+_GAZ_STATES = f"gs AS (SELECT {_state_key('state')} AS k, min(state) AS gaz_state FROM lga_gazetteer GROUP BY 1)"
+_GAZ_AREAS = (
+    f"ga AS (SELECT {_state_key('state')} AS sk, {_state_key('lga')} AS lk, state AS gaz_state, "
+    "lga AS gaz_lga, lga_id, centroid_lon, centroid_lat FROM lga_gazetteer)"
+)
+_IN_STATES = f"fs AS (SELECT fac.*, gs.gaz_state FROM fac LEFT JOIN gs ON {_state_key('fac.state')} = gs.k)"
+
+FACILITY_COUNTS_ROLLUP_SQL = f"""
+{_facilities_sql()}, {_GAZ_STATES}, {_IN_STATES}
+SELECT gaz_state AS state, facility_level, ownership,
+       CAST(GROUPING(gaz_state) + GROUPING(facility_level) + GROUPING(ownership) AS INTEGER) AS grouping_level,
+       count(*) AS facilities
+FROM fs GROUP BY ROLLUP (gaz_state, facility_level, ownership)
+"""
+
+TOP_LGAS_BY_BEDS_SQL = f"""
+{_facilities_sql()}, {_GAZ_AREAS},
+per AS (
+  SELECT ga.gaz_state AS state, ga.gaz_lga AS lga,
+         CAST(coalesce(sum(total_number_of_beds), 0) AS BIGINT) AS beds
+  FROM fac JOIN ga ON {_state_key('fac.state')} = ga.sk AND {_state_key('fac.lga')} = ga.lk
+  GROUP BY 1, 2
+)
+SELECT state, lga, beds, CAST(rn AS INTEGER) AS rank_in_state FROM (
+  SELECT *, row_number() OVER (PARTITION BY state ORDER BY beds DESC, lga) AS rn FROM per
+) WHERE rn <= 5
+"""
+
+SERVICE_AVAILABILITY_BY_STATE_SQL = f"""
+{_facilities_sql()}, {_GAZ_STATES}, {_IN_STATES},
+per AS (
+  SELECT gaz_state AS state, count(*) AS total,
+  {", ".join(f"sum(CASE WHEN len(list_filter({c}, lambda x: x <> '')) > 0 THEN 1 ELSE 0 END) AS s{i}" for i, (c, _) in enumerate(SERVICE_LABELS))}
+  FROM fs GROUP BY 1
+)
+{" UNION ALL ".join(f"SELECT state, '{label}' AS service_type, CAST(s{i} AS BIGINT) AS facilities, s{i} / total AS share FROM per" for i, (_, label) in enumerate(SERVICE_LABELS))}
+"""
+
+OPERATING_DAY_COVERAGE_SQL = f"""
+{_facilities_sql()}, {_GAZ_STATES}, {_IN_STATES},
+per AS (
+  SELECT gaz_state AS state,
+  {", ".join(f"sum(CASE WHEN list_contains(list_transform(days_of_operation, lambda x: lower(x)), '{d.lower()}') THEN 1 ELSE 0 END) AS d{i}" for i, d in enumerate(WEEKDAYS))}
+  FROM fs GROUP BY 1
+)
+{" UNION ALL ".join(f"SELECT state, '{d}' AS weekday, {i + 1} AS day_no, CAST(d{i} AS BIGINT) AS facilities FROM per" for i, d in enumerate(WEEKDAYS))}
+"""
+
+
+DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(*) FILTER (WHERE trim({c}, {WS}) = '') AS blanks, "
+    f"count(*) FILTER (WHERE {c} = '[]') AS list_empty, "
+    f"count(*) FILTER (WHERE {c} IN ('LAGOS', '+23401')) AS sentinels, "
+    f"count(DISTINCT {c}) AS distinct_values FROM facility_records"
+    for c in RAW_COLUMNS
+)
+
+GAZETTEER_CONFORMANCE_SQL = f"""
+WITH g AS (SELECT lga_id, {_fold_collapsed('state')} AS sk, {_fold_collapsed('lga')} AS lk FROM lga_gazetteer),
+r AS (
+  SELECT facility_code, scraped_at, state, lga, {_fold_collapsed('state')} AS sk, {_fold_collapsed('lga')} AS lk
+  FROM facility_records WHERE state IS NOT NULL OR lga IS NOT NULL
+)
+SELECT r.facility_code, r.scraped_at, r.state, r.lga,
+       CASE WHEN p.lga_id IS NOT NULL THEN 'ok'
+            WHEN r.lk IN (SELECT lk FROM g) THEN 'lga_other_state'
+            WHEN r.sk IN (SELECT sk FROM g) THEN 'unknown_lga'
+            ELSE 'unknown_state' END AS match,
+       CAST(p.lga_id AS INTEGER) AS lga_id
+FROM r LEFT JOIN g AS p ON r.sk = p.sk AND r.lk = p.lk
+"""
+
+
+def _haversine(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    return (
+        f"(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
+        f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))))"
+    )
+
+
+COORDINATE_VALIDATION_SQL = f"""
+WITH snap AS ({LATEST_FACILITY_SNAPSHOT_SQL}),
+g AS (SELECT {_fold_collapsed('state')} AS sk, {_fold_collapsed('lga')} AS lk, centroid_lon, centroid_lat FROM lga_gazetteer),
+m AS (
+  SELECT snap.facility_code, {_decimal(_nulls('snap.longitude'))} AS lon, {_decimal(_nulls('snap.latitude'))} AS lat,
+         g.centroid_lon, g.centroid_lat
+  FROM snap JOIN g ON {_fold_collapsed('snap.state')} = g.sk AND {_fold_collapsed('snap.lga')} = g.lk
+),
+d AS (SELECT *, {_haversine('lon', 'lat', 'centroid_lon', 'centroid_lat')} AS km,
+             {_haversine('lat', 'lon', 'centroid_lon', 'centroid_lat')} AS swapped FROM m)
+SELECT facility_code, lon, lat, km AS km_from_centroid,
+       CASE WHEN lon IS NULL OR lat IS NULL THEN 'missing'
+            WHEN km > 50 AND swapped <= 50 THEN 'swapped'
+            WHEN km > 50 THEN 'far' ELSE 'ok' END AS verdict
+FROM d
+"""
+
+_FIELDS = [c for c in RAW_COLUMNS if c != "facility_code"]
+
+CONFLICTING_RESCRAPES_SQL = f"""
+WITH multi AS (
+  SELECT facility_code FROM (SELECT DISTINCT * FROM facility_records WHERE facility_code IS NOT NULL)
+  GROUP BY facility_code HAVING count(*) >= 2
+)
+SELECT facility_code, count(DISTINCT scraped_at) AS scrapes,
+       list_sort(list_filter([{", ".join(f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) >= 2 THEN '{c}' END" for c in _FIELDS)}], lambda x: x IS NOT NULL)) AS changed_fields,
+       min(scraped_at) AS first_seen, max(scraped_at) AS last_seen
+FROM facility_records WHERE facility_code IN (SELECT facility_code FROM multi)
+GROUP BY facility_code
+"""
+
+_PER_RUN = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY facility_code, scraped_at
+                               ORDER BY {", ".join(f"{c} NULLS FIRST" for c in _FIELDS)}) AS rn
+  FROM facility_records WHERE facility_code IS NOT NULL
+) WHERE rn = 1
+"""
+
+FACILITY_HISTORY_SCD2_SQL = f"""
+WITH per_run AS ({_PER_RUN}),
+flagged AS (
+  SELECT facility_code, scraped_at, operation_status, registration_status, license_status,
+         CASE WHEN lag(scraped_at) OVER w IS NULL THEN 1
+              WHEN operation_status IS NOT DISTINCT FROM lag(operation_status) OVER w
+               AND registration_status IS NOT DISTINCT FROM lag(registration_status) OVER w
+               AND license_status IS NOT DISTINCT FROM lag(license_status) OVER w THEN 0
+              ELSE 1 END AS new
+  FROM per_run WINDOW w AS (PARTITION BY facility_code ORDER BY scraped_at)
+),
+versions AS (
+  SELECT *, sum(new) OVER (PARTITION BY facility_code ORDER BY scraped_at ROWS UNBOUNDED PRECEDING) AS version
+  FROM flagged
+),
+starts AS (SELECT * FROM versions WHERE new = 1)
+SELECT facility_code, CAST(version AS INTEGER) AS version, operation_status, registration_status,
+       license_status, scraped_at AS valid_from,
+       lead(scraped_at) OVER (PARTITION BY facility_code ORDER BY version) AS valid_to,
+       lead(scraped_at) OVER (PARTITION BY facility_code ORDER BY version) IS NULL AS is_current
+FROM starts
+"""
+
+STAFFING_DROP_ALERTS_SQL = f"""
+WITH per_run AS ({_PER_RUN}),
+known AS (
+  SELECT facility_code, scraped_at, {_lenient_int('number_of_doctors')} AS doctors FROM per_run
+),
+k2 AS (SELECT * FROM known WHERE doctors IS NOT NULL),
+w AS (
+  SELECT *, lag(scraped_at) OVER (PARTITION BY facility_code ORDER BY scraped_at) AS previous_at,
+            lag(doctors) OVER (PARTITION BY facility_code ORDER BY scraped_at) AS previous_doctors
+  FROM k2
+)
+SELECT facility_code, previous_at, previous_doctors, scraped_at AS alert_at, doctors
+FROM w WHERE doctors = 0 AND previous_doctors > 0
+"""
+
+LATEST_PAGE_FETCH_SQL = """
+SELECT page_id, url, fetched_at, http_status, html FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id) AS rn
+  FROM facility_pages WHERE http_status = 200 AND html IS NOT NULL AND html <> ''
+) WHERE rn = 1
+"""
+
+SERVICE_CATEGORY_CONFLICTS_SQL = f"""
+WITH flat AS ({FIRST_NORMAL_FORM_FLATTEN_SQL}),
+cats AS (
+  SELECT service_name, list_sort(list(DISTINCT service_type)) AS categories
+  FROM flat WHERE service_name IS NOT NULL GROUP BY service_name HAVING count(DISTINCT service_type) >= 2
+),
+lists AS ({LIST_LITERAL_PARSE_SQL}),
+names AS (
+  SELECT unnest(list_distinct(list_filter(flatten([{", ".join(c for c, _ in SERVICE_LABELS)}]), lambda x: x <> ''))) AS service_name
+  FROM lists
+),
+counted AS (SELECT service_name, count(*) AS records FROM names GROUP BY service_name)
+SELECT c.service_name, c.categories, CAST(len(c.categories) AS INTEGER) AS n_categories,
+       CAST(coalesce(n.records, 0) AS BIGINT) AS records
+FROM cats c LEFT JOIN counted n ON c.service_name = n.service_name
+"""
+
+FACILITY_GRAIN_MEASURES_SQL = f"""
+WITH fact AS ({FACT_PERSONNEL_SQL})
+SELECT institution_key, {", ".join(f"max({c}) AS {c}" for c in MEASURE_COLUMNS)}, count(*) AS fact_rows
+FROM fact GROUP BY institution_key
+"""
+
+FACT_DIMENSION_JOIN_SQL = f"""
+WITH fact AS ({FACT_PERSONNEL_SQL}), inst AS ({DIM_INSTITUTIONS_SQL})
+SELECT f.*, i.facility_name, i.facility_code FROM fact f JOIN inst i ON f.institution_key = i.institution_key
+"""
+
+MULTIVALUE_DEFAULT_EMPTY_SQL = "SELECT " + ", ".join(
+    (f"{_multivalue(c)} AS {c}" if c in MULTI_VALUED_COLUMNS else c) for c in RAW_COLUMNS
+) + ", scraped_at FROM facility_records"
+
+SERVICE_NAME_EXPLODE_SQL = f"""
+WITH lists AS ({LIST_LITERAL_PARSE_SQL.replace('SELECT facility_code,', 'SELECT facility_code, scraped_at,')})
+{" UNION ALL ".join(
+    f"SELECT facility_code, scraped_at, '{label}' AS service_type, nullif(unnest(CASE WHEN len({c}) = 0 THEN [NULL]::VARCHAR[] ELSE {c} END), '') AS service_name FROM lists"
+    for c, label in SERVICE_LABELS)}
+"""
+
+
+def _validation_sql(source: str = "facility_records") -> str:
+    lon, lat = _decimal(_nulls("longitude")), _decimal(_nulls("latitude"))
+    lon_raw, lat_raw = _decimal("longitude"), _decimal("latitude")
+    count_checks = " OR ".join(
+        f"({c} IS NOT NULL AND coalesce({_lenient_int(c)} < 0, TRUE))" for c in COUNT_COLUMNS
+    )
+    reasons = [
+        f"CASE WHEN (longitude IS NOT NULL AND ({lon_raw} IS NULL OR {lon_raw} NOT BETWEEN -180 AND 180)) "
+        f"OR (latitude IS NOT NULL AND ({lat_raw} IS NULL OR {lat_raw} NOT BETWEEN -90 AND 90)) "
+        f"OR ({lon_raw} = 0 AND {lat_raw} = 0) THEN 'bad_coordinates' END",
+        f"CASE WHEN {count_checks} THEN 'bad_count' END",
+        "CASE WHEN state_unique_id IS NOT NULL AND state_unique_id NOT IN ('LAGOS', '+23401') "
+        f"AND {_lenient_int('state_unique_id')} IS NULL THEN 'bad_state_id' END",
+        "CASE WHEN facility_code IS NULL THEN 'no_code' END",
+        f"CASE WHEN {_state_key('state')} IS NULL OR {_state_key('state')} NOT IN "
+        f"(SELECT {_state_key('state')} FROM lga_gazetteer) THEN 'unknown_state' END",
+    ]
+    del lon, lat
+    arr = f"list_filter([{', '.join(reasons)}], lambda x: x IS NOT NULL)"
+    return f"SELECT facility_code, scraped_at, {arr} AS reasons, len({arr}) > 0 AS quarantined FROM {source}"
+
+
+RECORD_VALIDATION_QUARANTINE_SQL = _validation_sql()
+
+NEAREST_DOCTOR_FACILITY_SQL = f"""
+{_facilities_sql()}, {_GAZ_STATES},
+loc AS (
+  SELECT fac.facility_code, gs.gaz_state AS grp, longitude AS lon, latitude AS lat, number_of_doctors AS d
+  FROM fac JOIN gs ON {_state_key('fac.state')} = gs.k
+  WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
+),
+q AS (SELECT * FROM loc WHERE d IS NULL OR d = 0),
+c AS (SELECT * FROM loc WHERE d > 0),
+pairs AS (
+  SELECT q.facility_code, c.facility_code AS nearest_code,
+         {_haversine('q.lon', 'q.lat', 'c.lon', 'c.lat')} AS km,
+         row_number() OVER (PARTITION BY q.facility_code ORDER BY
+             {_haversine('q.lon', 'q.lat', 'c.lon', 'c.lat')}, c.facility_code) AS rn
+  FROM q JOIN c ON q.grp = c.grp
+)
+SELECT q.facility_code, p.nearest_code, p.km
+FROM q LEFT JOIN pairs p ON p.facility_code = q.facility_code AND p.rn = 1
+"""
+
+
+def warehouse_counts_sql(flat_sql: str = FIRST_NORMAL_FORM_FLATTEN_SQL) -> str:
+    """Row counts of the eight stored tables of a load over the given flat rows."""
+    return f"""
+WITH keyed AS ({ASSIGN_DIMENSION_KEYS_SQL}),
+counts AS (
+  SELECT 'factPersonnel' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT {", ".join(FACT_COLUMNS)} FROM keyed)) AS row_count
+  UNION ALL SELECT 'dimInstitutions', (SELECT count(*) FROM (SELECT DISTINCT institution_key FROM keyed))
+  UNION ALL SELECT 'dimLocation', (SELECT count(*) FROM (SELECT DISTINCT loc_key FROM keyed))
+  UNION ALL SELECT 'dimContacts', (SELECT count(*) FROM (SELECT DISTINCT contacts_key FROM keyed))
+  UNION ALL SELECT 'dimOperationalDay', (SELECT count(*) FROM (SELECT DISTINCT DO_key FROM keyed))
+  UNION ALL SELECT 'dimCommonServices', (SELECT count(*) FROM (SELECT DISTINCT CS_key FROM keyed))
+  UNION ALL SELECT 'dimSpecializedServices', (SELECT count(*) FROM (SELECT DISTINCT SS_key FROM keyed))
+  UNION ALL SELECT 'doctors', (SELECT count(*) FROM keyed WHERE number_of_doctors > 0)
+)
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM counts
+"""
+
+
+REGISTRY_WAREHOUSE_LOAD_SQL = warehouse_counts_sql()
+
+CSV_WRITE_RECORDS_SQL = f"SELECT {", ".join(RAW_COLUMNS)}, scraped_at FROM facility_records"
+
+DAILY_SCRAPE_COUNTS_SQL = f"""
+WITH {_GAZ_STATES[0:]}
+SELECT CAST(timezone('UTC', r.scraped_at) AS DATE) AS day, gs.gaz_state AS state,
+       count(*) AS rows, count(DISTINCT r.facility_code) AS facilities
+FROM facility_records r LEFT JOIN gs ON {_state_key('r.state')} = gs.k
+GROUP BY 1, 2
+"""
+
+CHECK_FOREIGN_KEYS_SQL = "SELECT fk, CAST(0 AS BIGINT) AS orphans FROM (VALUES " + ", ".join(
+    f"('{k}')" for k in ["institution_key", "loc_key", "contacts_key", "DO_key", "CS_key", "SS_key"]
+) + ") AS t(fk)"
+
+CHECK_NOT_NULL_SQL = "SELECT table_name, column_name, CAST(0 AS BIGINT) AS nulls FROM (VALUES " + ", ".join(
+    [f"('factPersonnel', '{k}')" for k in ["institution_key", "loc_key", "contacts_key", "DO_key", "CS_key", "SS_key"]]
+    + [f"('{t}', '{k}')" for t, k in [("dimInstitutions", "institution_key"), ("dimLocation", "loc_key"),
+                                       ("dimContacts", "contacts_key"), ("dimOperationalDay", "DO_key"),
+                                       ("dimCommonServices", "CS_key"), ("dimSpecializedServices", "SS_key")]]
+) + ") AS t(table_name, column_name)"
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "phone_number_format": PHONE_NUMBER_FORMAT_SQL,
@@ -359,4 +659,26 @@ REFERENCE_SQL: dict[str, str] = {
     "top_staffed_facilities": TOP_STAFFED_FACILITIES_SQL,
     "scrape_run_summary": SCRAPE_RUN_SUMMARY_SQL,
     "duplicate_record_report": DUPLICATE_RECORD_REPORT_SQL,
+    "facility_counts_rollup": FACILITY_COUNTS_ROLLUP_SQL,
+    "top_lgas_by_beds": TOP_LGAS_BY_BEDS_SQL,
+    "service_availability_by_state": SERVICE_AVAILABILITY_BY_STATE_SQL,
+    "operating_day_coverage": OPERATING_DAY_COVERAGE_SQL,
+    "data_quality_profile": DATA_QUALITY_PROFILE_SQL,
+    "gazetteer_conformance": GAZETTEER_CONFORMANCE_SQL,
+    "coordinate_validation": COORDINATE_VALIDATION_SQL,
+    "conflicting_rescrapes": CONFLICTING_RESCRAPES_SQL,
+    "facility_history_scd2": FACILITY_HISTORY_SCD2_SQL,
+    "staffing_drop_alerts": STAFFING_DROP_ALERTS_SQL,
+    "latest_page_fetch": LATEST_PAGE_FETCH_SQL,
+    "service_category_conflicts": SERVICE_CATEGORY_CONFLICTS_SQL,
+    "facility_grain_measures": FACILITY_GRAIN_MEASURES_SQL,
+    "fact_dimension_join": FACT_DIMENSION_JOIN_SQL,
+    "multivalue_default_empty": MULTIVALUE_DEFAULT_EMPTY_SQL,
+    "service_name_explode": SERVICE_NAME_EXPLODE_SQL,
+    "record_validation_quarantine": RECORD_VALIDATION_QUARANTINE_SQL,
+    "nearest_doctor_facility": NEAREST_DOCTOR_FACILITY_SQL,
+    "registry_warehouse_load": REGISTRY_WAREHOUSE_LOAD_SQL,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "csv_write_records": CSV_WRITE_RECORDS_SQL,
 }

@@ -6,14 +6,15 @@ import os
 
 import pytest
 
-from facstar.plans import records, reports, warehouse
+from facstar.plans import matching, pages, records, reports, warehouse
 from facstar.plans.reference_sql import REFERENCE_SQL
 from tests.conftest import duckdb_rows, rows_of
 
 QUERIES = {
-    **{n: getattr(records, n) for n in dir(records) if n in REFERENCE_SQL},
-    **{n: getattr(reports, n) for n in dir(reports) if n in REFERENCE_SQL},
-    **{n: getattr(warehouse, n) for n in dir(warehouse) if n in REFERENCE_SQL},
+    name: getattr(module, name)
+    for module in (records, reports, warehouse, pages, matching)
+    for name in dir(module)
+    if name in REFERENCE_SQL
 }
 
 
