@@ -41,7 +41,7 @@ from facstar.schema import (
 )
 from facstar.session import checkpoint, spread, work_dir
 from facstar.sources.tables import RECORDS, table_path
-from facstar.sources.warehouse import WarehouseStore, fingerprint
+from facstar.sources.warehouse import WarehouseStore, file_fingerprint
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 # Typed records of a load, kept beside its star tables.
@@ -111,7 +111,8 @@ def registry_warehouse_load(
     """
     raw = read_raw_text(spark, source_dir)
     root = warehouse_dir or default_warehouse_dir(spark, source_dir)
-    _, counts = load_star(spark, clean_records(spread(raw)), root, fingerprint(raw))
+    source = file_fingerprint(spark, table_path(source_dir, RECORDS))
+    _, counts = load_star(spark, clean_records(spread(raw)), root, source)
     return counts_frame(spark, counts)
 
 
@@ -121,7 +122,7 @@ def ensure_loaded(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     root = warehouse_dir or default_warehouse_dir(spark, source_dir)
     store = WarehouseStore(spark, root)
     current = store.current()
-    source = fingerprint(raw)
+    source = file_fingerprint(spark, table_path(source_dir, RECORDS))
     if current is None or current.source != source:
         load_star(spark, clean_records(spread(raw)), root, source)
     return store

@@ -87,8 +87,29 @@ class WarehouseStore:
         return self.spark.read.parquet(self._load_path(load_id, table))
 
 
+def file_fingerprint(spark: SparkSession, path: str) -> str:
+    """A fingerprint of the files under `path` from their names, sizes and modification times.
+
+    The binary-file source lists files without reading their content when the content column
+    is not selected, so this costs a listing, not a pass over the data.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .load(path).select("path", "length", "modificationTime")
+    )
+    row = files.select(
+        F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"),
+        F.max("modificationTime").alias("newest"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return f"{path}|{row['n']}|{row['bytes']}|{row['newest']}|{row['h']}"
+
+
 def fingerprint(df: DataFrame) -> str:
-    """A content fingerprint of a source table: its files, row count and a row-hash sum."""
+    """A content fingerprint of a DataFrame: its files, row count and a row-hash sum.
+
+    This reads every row; for a table stored as files prefer `file_fingerprint`.
+    """
     files = ",".join(sorted(df.inputFiles()))
     row = df.select(
         F.count(F.lit(1)).alias("n"),
@@ -97,4 +118,4 @@ def fingerprint(df: DataFrame) -> str:
     return f"{files}|{row['n']}|{row['h']}"
 
 
-__all__ = ["Commit", "WarehouseStore", "fingerprint", "F"]
+__all__ = ["Commit", "WarehouseStore", "file_fingerprint", "fingerprint"]
