@@ -83,10 +83,6 @@ def dense_keys(
     return KeyedTuples(keyed, total)
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def attach_key(
     df: DataFrame,
     keyed: KeyedTuples,

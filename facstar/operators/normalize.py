@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from facstar.functions.text import null_if_empty
 from facstar.operators.cleaning import with_service_map
-from facstar.schema import DAYS_COLUMN, SCALAR_COLUMNS, SERVICE_COLUMNS
+from facstar.schema import DAYS_COLUMN, SCALAR_COLUMNS
 
 
 def explode_days(df: DataFrame, carry: Sequence[str], days: str = DAYS_COLUMN) -> DataFrame:
@@ -67,8 +67,3 @@ def day_values(cleaned: DataFrame) -> DataFrame:
     """The day of every flat row's record-day, without the other columns."""
     return explode_days(cleaned.select(DAYS_COLUMN), [])
 
-
-__all__ = [
-    "SERVICE_COLUMNS", "day_values", "explode_days", "explode_service_categories",
-    "explode_service_names", "flatten", "service_pairs",
-]

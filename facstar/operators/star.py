@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facstar.operators.keys import KeyedTuples, attach_key, dense_keys, null_safe_match
+from facstar.operators.keys import KeyedTuples, attach_key, dense_keys
 from facstar.operators.normalize import day_values, flatten, service_pairs
 from facstar.schema import (
     COMMON_SERVICES,
@@ -170,5 +170,3 @@ def join_fact_to_institutions(fact: DataFrame, institutions: DataFrame) -> DataF
         *[fact[c] for c in FACT_COLUMNS], "facility_name", "facility_code"
     )
 
-
-__all__ = ["Star", "join_fact_to_institutions", "null_safe_match"]

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facstar.operators.cleaning import clean_records
-from facstar.operators.keys import null_safe_match
 from facstar.operators.snapshot import latest_per_code
 from facstar.plans.warehouse import (
     CLEANED_TABLE,
@@ -149,8 +148,3 @@ def key_remap(old_institutions: DataFrame, new_institutions: DataFrame) -> DataF
         (F.col("old_key").isNull() | (F.col("old_key") != F.col("new_key"))).alias("changed"),
     )
 
-
-__all__ = [
-    "SnapshotTable", "csv_write_records", "key_remap", "load_records", "null_safe_match",
-    "read_batches", "read_records_csv", "refresh_warehouse", "stored_table", "union_batches",
-]

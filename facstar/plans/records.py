@@ -26,14 +26,13 @@ from facstar.operators.normalize import (
 )
 from facstar.schema import (
     DAYS_COLUMN,
-    RAW_COLUMNS,
     RUN_COLUMN,
     SENTINEL_VALUES,
+    RAW_SCHEMA,
     SERVICE_COLUMNS,
 )
 from facstar.session import spread
 from facstar.sources.tables import RECORDS, table_path
-from facstar.schema import RAW_SCHEMA
 
 
 def raw_records(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,7 +34,6 @@ from facstar.schema import (
     LOCATION,
     MODEL_TABLES,
     OPERATIONAL_DAY,
-    RAW_COLUMNS,
     RAW_SCHEMA,
     SPECIALIZED_SERVICES,
     STORED_TABLES,

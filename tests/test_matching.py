@@ -66,9 +66,11 @@ def test_nearest_matches_brute_force(spark):
         if not options:
             assert got[q[0]] == (None, None)
             continue
-        best_km, best_id = options[0]
-        assert got[q[0]][0] == best_id or abs(_km((q[2], q[3]), [(c[2], c[3]) for c in cands if c[0] == got[q[0]][0]][0]) - best_km) < 1e-9
-        assert abs(got[q[0]][1] - best_km) < 1e-6
+        best_km = options[0][0]
+        nearest_id, km = got[q[0]]
+        assert abs(km - best_km) < 1e-6
+        # Equal distances go to the smaller id.
+        assert nearest_id == min(cid for d, cid in options if abs(d - best_km) < 1e-9)
 
 
 def test_components_match_union_find(spark):
