@@ -111,6 +111,7 @@ class Star:
     @cached_property
     def keyed_records(self) -> DataFrame:
         """Cleaned records with the four record-level keys, kept for the outputs that share it."""
+        self.prepare()
         df = self.cleaned
         for dim in RECORD_LEVEL:
             df = attach_key(df, self.keyed(dim), dim.natural_key, dim.key, self.broadcast_limit)

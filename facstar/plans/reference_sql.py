@@ -652,6 +652,7 @@ REFERENCE_SQL: dict[str, str] = {
     "fact_personnel": FACT_PERSONNEL_SQL,
     "doctor_row_filter": DOCTOR_ROW_FILTER_SQL,
     "doctor_facilities_report": DOCTOR_FACILITIES_REPORT_SQL,
+    "doctor_facilities_sql": DOCTOR_FACILITIES_REPORT_SQL,
     "latest_facility_snapshot": LATEST_FACILITY_SNAPSHOT_SQL,
     "staff_totals_by_state": STAFF_TOTALS_BY_STATE_SQL,
     "staff_mix_by_level": STAFF_MIX_BY_LEVEL_SQL,
