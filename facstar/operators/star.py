@@ -38,13 +38,18 @@ from facstar.schema import (
 from facstar.session import BROADCAST_ROW_LIMIT
 
 RECORD_LEVEL = [INSTITUTION, LOCATION, CONTACTS, COMMON_SERVICES]
+# A stable per-record id stored with cleaned records; it lets large dimensions be matched on
+# narrow projections and joined back to the wide rows once.
+RECORD_ID = "record_id"
 
 
 class Star:
     """Builds the star from cleaned records; every piece is computed once, on first use."""
 
     def __init__(self, cleaned: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT):
-        self.cleaned = cleaned.select(*SCALAR_COLUMNS, DAYS_COLUMN, *SERVICE_COLUMNS)
+        self.has_record_id = RECORD_ID in cleaned.columns
+        extra = [RECORD_ID] if self.has_record_id else []
+        self.cleaned = cleaned.select(*SCALAR_COLUMNS, DAYS_COLUMN, *SERVICE_COLUMNS, *extra)
         self.broadcast_limit = broadcast_limit
         self._persisted: list[DataFrame] = []
 
@@ -110,10 +115,28 @@ class Star:
     # -- keyed rows --------------------------------------------------------------------
     @cached_property
     def keyed_records(self) -> DataFrame:
-        """Cleaned records with the four record-level keys, kept for the outputs that share it."""
+        """Cleaned records with the four record-level keys, kept for the outputs that share it.
+
+        Dimensions within the broadcast limit are joined by broadcast, without a shuffle.
+        Larger ones are matched on narrow (record_id, natural key) projections, and their keys
+        are joined back to the wide rows in a single shuffle on record_id, instead of one
+        shuffle of the wide rows per dimension.
+        """
         self.prepare()
+        small = [d for d in RECORD_LEVEL if self.keyed(d).rows <= self.broadcast_limit]
+        large = [d for d in RECORD_LEVEL if d not in small]
         df = self.cleaned
-        for dim in RECORD_LEVEL:
+        if large and self.has_record_id:
+            keys = None
+            for dim in large:
+                narrow = attach_key(
+                    self.cleaned.select(RECORD_ID, *dim.natural_key), self.keyed(dim),
+                    dim.natural_key, dim.key, self.broadcast_limit,
+                ).select(RECORD_ID, dim.key)
+                keys = narrow if keys is None else keys.join(narrow, RECORD_ID)
+            df = df.join(keys, RECORD_ID)
+            large = []
+        for dim in small + large:
             df = attach_key(df, self.keyed(dim), dim.natural_key, dim.key, self.broadcast_limit)
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._persisted.append(df)

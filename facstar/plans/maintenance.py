@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from facstar.operators.cleaning import clean_records
 from facstar.operators.snapshot import latest_per_code
+from facstar.operators.star import RECORD_ID
 from facstar.plans.warehouse import (
     CLEANED_TABLE,
     counts_frame,
@@ -78,7 +79,8 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, batch: DataFrame)
     if current is None:
         cleaned, lineage = fresh, batch_id
     else:
-        cleaned = store.read(CLEANED_TABLE, current.load_id).unionByName(fresh)
+        stored = store.read(CLEANED_TABLE, current.load_id).drop(RECORD_ID)
+        cleaned = stored.unionByName(fresh)
         lineage = f"{current.source};{batch_id}"
     _, counts = load_star(spark, cleaned, warehouse_dir, lineage)
     return counts_frame(spark, counts)

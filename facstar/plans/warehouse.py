@@ -24,7 +24,7 @@ from facstar.operators.model import (
     register_views,
 )
 from facstar.operators.normalize import flatten
-from facstar.operators.star import Star, join_fact_to_institutions
+from facstar.operators.star import RECORD_ID, Star, join_fact_to_institutions
 from facstar.schema import (
     COMMON_SERVICES,
     CONTACTS,
@@ -66,11 +66,13 @@ def load_star(
 ) -> tuple[str, dict[str, int]]:
     """Store the eight tables of one load, check them, and publish them together.
 
-    The cleaned records are stored first, inside the load, so the six dimensions and the
-    keyed rows read them back with column pruning instead of re-cleaning the raw text.
+    The cleaned records are stored first, inside the load, with a record id, so the six
+    dimensions and the keyed rows read them back with column pruning instead of re-cleaning
+    the raw text, and large dimensions can be matched on narrow projections.
     """
     store = WarehouseStore(spark, warehouse_dir)
     load_id = store.new_load_id()
+    cleaned = cleaned.drop(RECORD_ID).withColumn(RECORD_ID, F.monotonically_increasing_id())
     store.write(load_id, CLEANED_TABLE, cleaned)
     star = Star(store.read_uncommitted(load_id, CLEANED_TABLE))
     try:
@@ -209,8 +211,9 @@ def cleaned_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cleaned_once(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned records checkpointed, for jobs that read them several times."""
-    return checkpoint(cleaned_records(spark, source_dir))
+    """Cleaned records with a record id, checkpointed, for jobs that read them several times."""
+    cleaned = cleaned_records(spark, source_dir).withColumn(RECORD_ID, F.monotonically_increasing_id())
+    return checkpoint(cleaned)
 
 
 def first_normal_form_flatten(spark: SparkSession, source_dir: str) -> DataFrame:

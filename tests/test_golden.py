@@ -74,3 +74,19 @@ def star_dim(key):
     from facstar.schema import DIMENSIONS
 
     return next(d for d in DIMENSIONS if d.key == key)
+
+
+def test_narrow_key_path_matches_broadcast_path(spark):
+    from facstar.session import checkpoint
+
+    cleaned = checkpoint(clean_records(raw_frame(spark)).withColumn("record_id", F.monotonically_increasing_id()))
+    wide = Star(cleaned)
+    narrow = Star(cleaned, broadcast_limit=0)  # every dimension joined by shuffle
+    try:
+        a, b = wide.keyed_flat(), narrow.keyed_flat()
+        assert a.count() == 38
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        assert "record_id" not in a.columns
+    finally:
+        wide.release()
+        narrow.release()
