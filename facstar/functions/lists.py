@@ -40,9 +40,16 @@ def parse_multivalue(c: Column | str) -> Column:
     return F.coalesce(parsed, F.array().cast("array<string>"))
 
 
+def label_as_map(label: str, c: Column | str) -> Column:
+    """A one-entry map from `label` to the column's value."""
+    return F.create_map(F.lit(label), col_of(c))
+
+
+def merge_maps(maps: Sequence[Column]) -> Column:
+    """Merge maps into one; a label present twice is an error, never silently dropped."""
+    return F.map_concat(*maps)
+
+
 def service_map(columns_and_labels: Sequence[tuple[str, str]]) -> Column:
     """One map from category label to that category's array of service names."""
-    pairs: list[Column] = []
-    for column, label in columns_and_labels:
-        pairs += [F.lit(label), F.col(column)]
-    return F.create_map(*pairs)
+    return merge_maps([label_as_map(label, column) for column, label in columns_and_labels])

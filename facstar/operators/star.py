@@ -96,9 +96,10 @@ class Star:
     @cached_property
     def service_types(self) -> DataFrame:
         """The smallest category label seen with each service name (null name included)."""
-        return service_pairs(self.cleaned).groupBy("service_name").agg(
-            F.min("service_type").alias("Service_Type")
+        pairs = service_pairs(self.cleaned).select(
+            "service_name", F.col("service_type").alias("Service_Type")
         )
+        return dedupe_by_key(pairs, ["service_name"])
 
     def dimension_table(self, dim: Dimension) -> DataFrame:
         """A stored dimension: key then its stored columns, in key order (except services)."""
@@ -185,6 +186,17 @@ class Star:
         self._persisted.clear()
 
 
+def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the smallest of the key's rows, compared column by column.
+
+    The choice is repeatable, and the aggregate combines on the map side, so a very common
+    key never gathers its rows in one task.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("__best"))
+    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in rest])
+
+
 def join_fact_to_institutions(fact: DataFrame, institutions: DataFrame) -> DataFrame:
     """Every fact row with its facility's name and code; the key is unique in the dimension."""
     dim = institutions.select(

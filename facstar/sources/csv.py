@@ -44,13 +44,18 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None, multi_line: bool = True
+) -> DataFrame:
     """Read a headed CSV dataset with a fixed schema.
 
     Unquoted empty fields are null and quoted empty fields are empty strings. Set
     `multi_line=False` only for files known to hold no quoted newlines; files can then be split.
+    With `schema=None` column types are inferred, which costs an extra pass and turns
+    digit-only text such as phone numbers into numbers (losing leading zeros).
     """
-    reader = spark.read.schema(schema).options(**READ_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     if not multi_line:
         reader = reader.option("multiLine", "false")
     return reader.option("nullValue", None).csv(path)

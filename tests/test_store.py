@@ -74,3 +74,10 @@ def test_snapshot_merge_ignores_older_rows(spark):
     table.merge(spark.createDataFrame([rec("A", t2, "new"), rec("B", t1, "b")], RAW_SCHEMA))
     merged = table.merge(spark.createDataFrame([rec("A", t1, "old"), rec("C", t1, "c"), rec(None, t2, "x")], RAW_SCHEMA))
     assert sorted((r.facility_code, r.facility_name) for r in merged.collect()) == [("A", "new"), ("B", "b"), ("C", "c")]
+
+
+def test_csv_inference_is_an_explicit_option(spark):
+    path = os.path.join(scratch(), "inferred")
+    spark.createDataFrame([("08031234567", "3")], "phone string, n string").write.option("header", True).csv(path)
+    typed = read_csv(spark, path, None)
+    assert dict(typed.dtypes)["n"] == "int"
