@@ -29,9 +29,11 @@ from facstar.schema import (
     COMMON_SERVICES,
     CONTACTS,
     DIMENSIONS,
+    DOCTORS_TABLE,
     FACT_TABLE,
     INSTITUTION,
     LOCATION,
+    MEASURE_COLUMNS,
     MODEL_TABLES,
     OPERATIONAL_DAY,
     RAW_SCHEMA,
@@ -237,20 +239,27 @@ def assign_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def doctor_row_filter(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keyed flat rows with a positive doctor count (keys assigned before the filter)."""
-    return _star(spark, source_dir).doctors()
+    """Keyed flat rows with a positive doctor count (keys assigned before the filter).
+
+    This is the doctors extract of the current load.
+    """
+    return stored_tables(ensure_loaded(spark, source_dir))[DOCTORS_TABLE]
 
 
 def fact_personnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).fact()
+    """The staffing fact of the current load (loaded first if the records changed)."""
+    return stored_tables(ensure_loaded(spark, source_dir))[FACT_TABLE]
 
 
 def _dimension(dim):
     def query(spark: SparkSession, source_dir: str) -> DataFrame:
-        return _star(spark, source_dir).dimension_table(dim)
+        return stored_tables(ensure_loaded(spark, source_dir))[dim.table]
 
     query.__name__ = dim.table
-    query.__doc__ = f"The {dim.table} dimension: one row per key with the tuple it stands for."
+    query.__doc__ = (
+        f"The {dim.table} dimension of the current load: one row per key with the tuple it "
+        "stands for."
+    )
     return query
 
 
@@ -264,28 +273,19 @@ dim_specialized_services = _dimension(SPECIALIZED_SERVICES)
 
 def fact_dimension_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows with the facility name and code of their institution key."""
-    star = _star(spark, source_dir)
-    return join_fact_to_institutions(star.fact(), star.dimension_table(INSTITUTION))
+    tables = stored_tables(ensure_loaded(spark, source_dir))
+    return join_fact_to_institutions(tables[FACT_TABLE], tables[INSTITUTION.table])
 
 
 def facility_grain_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact collapsed to one row per institution: largest count of each measure."""
-    from facstar.schema import MEASURE_COLUMNS
-
-    fact = _star(spark, source_dir).fact()
+    fact = fact_personnel(spark, source_dir)
     return fact.groupBy(INSTITUTION.key).agg(
         *[F.max(c).alias(c) for c in MEASURE_COLUMNS], F.count(F.lit(1)).alias("fact_rows")
     )
 
 
-def doctors_parquet_extract(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store the keyed rows that have a doctor as one Parquet dataset and read it back."""
-    path = output_dir or os.path.join(default_warehouse_dir(spark, source_dir), "extracts", "doctors")
-    star = _star(spark, source_dir)
-    try:
-        star.doctors().write.mode("overwrite").parquet(path)
-    finally:
-        star.release()
-    return spark.read.parquet(path)
+def doctors_parquet_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The doctors extract, stored by the load as one unpartitioned Parquet dataset, read back."""
+    return doctor_row_filter(spark, source_dir)
+
