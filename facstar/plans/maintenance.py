@@ -23,7 +23,7 @@ from facstar.plans.warehouse import (
     read_raw_text,
 )
 from facstar.schema import INSTITUTION, RAW_COLUMNS, RAW_SCHEMA, RUN_COLUMN
-from facstar.session import work_dir
+from facstar.session import maybe_broadcast, work_dir
 from facstar.sources.csv import read_csv, write_csv
 from facstar.sources.warehouse import WarehouseStore, fingerprint
 
@@ -121,13 +121,24 @@ class SnapshotTable:
         self.store.commit(load_id, {self.TABLE: count})
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Upsert a batch: per code keep the latest row from either side; idempotent."""
-        incoming = batch.select(*RAW_COLUMNS, RUN_COLUMN)
+        """Upsert a batch: per code keep the latest row from either side; idempotent.
+
+        Only codes present in the batch are decided again; stored rows of other codes are
+        copied through an anti join (broadcast when the batch's code set is small enough),
+        so the stored table is scanned once rather than re-aggregated.
+        """
+        incoming = batch.select(*RAW_COLUMNS, RUN_COLUMN).where(F.col("facility_code").isNotNull())
         if self.store.current() is None:
-            merged = latest_per_code(incoming)
-        else:
-            merged = latest_per_code(self.read().unionByName(incoming))
-        self.replace(merged)
+            self.replace(latest_per_code(incoming))
+            return self.read()
+        stored = self.read()
+        codes = incoming.select("facility_code").distinct()
+        codes = maybe_broadcast(codes, codes.count())
+        untouched = stored.join(codes, "facility_code", "left_anti")
+        touched = latest_per_code(
+            stored.join(codes, "facility_code", "left_semi").unionByName(incoming)
+        )
+        self.replace(untouched.unionByName(touched))
         return self.read()
 
 
