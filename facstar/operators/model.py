@@ -72,16 +72,27 @@ def dense_key_range(dim: DataFrame, key: str) -> int | None:
     return int(r["hi"]) if dense else None
 
 
-def orphan_counts(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def dense_key_ranges(dimensions: Mapping[str, DataFrame]) -> dict[str, int | None]:
+    """`dense_key_range` of every dimension, computed as concurrent jobs."""
+    keys = list(dimensions)
+    with ThreadPoolExecutor(max_workers=len(keys)) as pool:
+        found = pool.map(lambda k: dense_key_range(dimensions[k], k), keys)
+    return dict(zip(keys, found))
+
+
+def orphan_counts(
+    fact: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    ranges: Mapping[str, int | None] | None = None,
+) -> DataFrame:
     """Per foreign key: fact rows whose key is null or missing from the dimension.
 
     `dimensions` maps each key column to the dimension holding it. For a dimension whose keys
     are exactly 1..n, a key is present iff it lies in that range, so all such keys are checked
     in one aggregate pass over the fact; any other dimension is checked with an anti join.
     """
-    with ThreadPoolExecutor(max_workers=len(KEY_COLUMNS)) as pool:
-        found = pool.map(lambda k: dense_key_range(dimensions[k], k), KEY_COLUMNS)
-    ranges = dict(zip(KEY_COLUMNS, found))
+    if ranges is None:
+        ranges = dense_key_ranges(dimensions)
     dense = [k for k in KEY_COLUMNS if ranges[k] is not None]
     parts = []
     if dense:

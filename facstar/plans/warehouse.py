@@ -18,6 +18,7 @@ from facstar.operators.cleaning import clean_records
 from facstar.operators.keys import dense_keys
 from facstar.operators.model import (
     conform,
+    dense_key_ranges,
     model_columns,
     null_key_counts,
     orphan_counts,
@@ -85,20 +86,31 @@ def load_star(
     finally:
         star.release()
     stored = {t: store.read_uncommitted(load_id, t) for t in STORED_TABLES}
-    with ThreadPoolExecutor(max_workers=len(STORED_TABLES)) as pool:
-        counts = dict(zip(STORED_TABLES, pool.map(lambda t: stored[t].count(), STORED_TABLES)))
-    verify_load(stored)
+    counts = verify_load(stored)
     store.commit(load_id, counts, source)
     return load_id, counts
 
 
-def verify_load(stored: dict[str, DataFrame]) -> None:
-    """Refuse to publish a load with orphan fact keys or null key cells."""
+def verify_load(stored: dict[str, DataFrame]) -> dict[str, int]:
+    """Refuse to publish a load whose keys break the model; return the stored row counts.
+
+    Every dimension's keys must be exactly 1..n (which rules out null, repeated and missing
+    keys), and every fact key must be non-null and within its dimension's range. The same
+    checks yield the dimensions' row counts; the fact and the extract are counted from their
+    Parquet metadata.
+    """
     dims = {d.key: stored[d.table] for d in DIMENSIONS}
-    bad = [r for r in orphan_counts(stored[FACT_TABLE], dims).collect() if r["orphans"]]
-    bad += [r for r in null_key_counts(stored).collect() if r["nulls"]]
+    ranges = dense_key_ranges(dims)
+    broken = sorted(k for k, n in ranges.items() if n is None)
+    if broken:
+        raise LoadCheckError(f"dimension keys are not 1..n without gaps or repeats: {broken}")
+    bad = [r for r in orphan_counts(stored[FACT_TABLE], dims, ranges).collect() if r["orphans"]]
     if bad:
-        raise LoadCheckError(f"load failed its key checks: {bad}")
+        raise LoadCheckError(f"fact rows with missing or null keys: {bad}")
+    counts = {d.table: ranges[d.key] for d in DIMENSIONS}
+    counts[FACT_TABLE] = stored[FACT_TABLE].count()
+    counts[DOCTORS_TABLE] = stored[DOCTORS_TABLE].count()
+    return counts
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

@@ -53,3 +53,21 @@ def test_orphan_counts_both_paths(spark):
     dense["SS_key"] = spark.createDataFrame([(1,), (2,), (4,)], "SS_key int")
     got = {r.fk: r.orphans for r in orphan_counts(fact, dense).collect()}
     assert got == {"institution_key": 1, "loc_key": 0, "contacts_key": 0, "DO_key": 0, "CS_key": 0, "SS_key": 1}
+
+
+def test_verify_load_rejects_broken_keys(spark):
+    from facstar.plans.warehouse import LoadCheckError, verify_load
+    from facstar.schema import DIMENSIONS, DOCTORS_TABLE, FACT_TABLE, KEY_COLUMNS
+
+    def tables(dim_keys, fact_rows):
+        out = {d.table: spark.createDataFrame([(k,) for k in dim_keys], f"{d.key} int") for d in DIMENSIONS}
+        out[FACT_TABLE] = spark.createDataFrame(fact_rows, ",".join(f"{k} int" for k in KEY_COLUMNS))
+        out[DOCTORS_TABLE] = spark.createDataFrame([(1,)], "x int")
+        return out
+
+    good = verify_load(tables([1, 2], [(1, 1, 1, 1, 1, 1), (2, 2, 2, 2, 2, 2)]))
+    assert good[FACT_TABLE] == 2 and good[DIMENSIONS[0].table] == 2
+    with pytest.raises(LoadCheckError):
+        verify_load(tables([1, 2, 2], [(1, 1, 1, 1, 1, 1)]))  # a repeated dimension key
+    with pytest.raises(LoadCheckError):
+        verify_load(tables([1, 2], [(1, 1, 1, 1, 1, 3)]))  # a fact key missing from its dimension
