@@ -7,6 +7,8 @@ most recent scrape, cleaned and typed like every record. Each function takes
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ from facstar.schema import (
     STAFF_COLUMNS,
     WEEKDAYS,
 )
-from facstar.session import bounded_broadcast
+from facstar.operators.validation import split_by_reasons, with_reasons
+from facstar.session import bounded_broadcast, fresh_dir
 from facstar.sources.tables import read_gazetteer
 
 # Buckets a state's facilities are split into before a per-state top-k, so that one very
@@ -357,11 +360,6 @@ def record_validation_quarantine(
 
     Returns one row per record with its reasons and whether it was quarantined.
     """
-    import os
-
-    from facstar.operators.validation import split_by_reasons, with_reasons
-    from facstar.session import fresh_dir
-
     root = output_dir or fresh_dir(spark, "validation")
     checked = with_reasons(raw_records(spark, source_dir), read_gazetteer(spark, source_dir))
     clean, bad = split_by_reasons(checked)
