@@ -608,6 +608,21 @@ SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM counts
 
 REGISTRY_WAREHOUSE_LOAD_SQL = warehouse_counts_sql()
 
+LGA_FACILITY_DENSITY_SQL = f"""
+{_facilities_sql()},
+g AS (SELECT lga_id, state, lga, population_est, {_fold_collapsed('state')} AS sk, {_fold_collapsed('lga')} AS lk FROM lga_gazetteer),
+per AS (
+  SELECT g.lga_id, count(*) AS facilities, CAST(coalesce(sum(total_number_of_beds), 0) AS BIGINT) AS beds
+  FROM fac JOIN g ON {_fold_collapsed('fac.state')} = g.sk AND {_fold_collapsed('fac.lga')} = g.lk
+  GROUP BY g.lga_id
+)
+SELECT g.lga_id, g.state, g.lga, g.population_est,
+       CAST(coalesce(per.facilities, 0) AS BIGINT) AS facilities, CAST(coalesce(per.beds, 0) AS BIGINT) AS beds,
+       CASE WHEN g.population_est > 0 THEN coalesce(per.facilities, 0) * 100000.0 / g.population_est END AS facilities_per_100k,
+       CASE WHEN g.population_est > 0 THEN coalesce(per.beds, 0) * 100000.0 / g.population_est END AS beds_per_100k
+FROM g LEFT JOIN per ON g.lga_id = per.lga_id
+"""
+
 CSV_WRITE_RECORDS_SQL = f"SELECT {", ".join(RAW_COLUMNS)}, scraped_at FROM facility_records"
 
 DAILY_SCRAPE_COUNTS_SQL = f"""
@@ -682,4 +697,5 @@ REFERENCE_SQL: dict[str, str] = {
     "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
     "csv_write_records": CSV_WRITE_RECORDS_SQL,
+    "lga_facility_density": LGA_FACILITY_DENSITY_SQL,
 }

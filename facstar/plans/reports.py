@@ -373,3 +373,30 @@ def record_validation_quarantine(
         "facility_code", RUN_COLUMN, "reasons", "quarantined"
     )
     return stored_clean.unionByName(stored_bad)
+
+
+def lga_facility_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facilities and beds per 100,000 people in every gazetteer area, including areas with none.
+
+    Facilities are matched to areas as in the conformance check (trimmed, white space
+    collapsed, case-folded state and area names); the per-person rates use the gazetteer's
+    population estimate and are null when it is 0.
+    """
+    gaz = read_gazetteer(spark, source_dir)
+    matched = with_gazetteer_area(facilities(spark, source_dir), gaz, collapse=True, how="inner")
+    per_area = matched.groupBy("lga_id").agg(
+        F.count(F.lit(1)).alias("facilities"),
+        F.coalesce(F.sum("total_number_of_beds"), F.lit(0)).cast("bigint").alias("beds"),
+    )
+    areas = gaz.select("lga_id", "state", "lga", "population_est")
+    out = areas.join(per_area, "lga_id", "left").select(
+        "lga_id", "state", "lga", "population_est",
+        F.coalesce("facilities", F.lit(0)).cast("bigint").alias("facilities"),
+        F.coalesce("beds", F.lit(0)).cast("bigint").alias("beds"),
+    )
+    def per_100k(c: str):
+        return F.when(F.col("population_est") > 0, F.col(c) * 100000.0 / F.col("population_est"))
+
+    return out.select(
+        "*", per_100k("facilities").alias("facilities_per_100k"), per_100k("beds").alias("beds_per_100k")
+    )
