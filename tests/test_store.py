@@ -81,3 +81,13 @@ def test_csv_inference_is_an_explicit_option(spark):
     spark.createDataFrame([("08031234567", "3")], "phone string, n string").write.option("header", True).csv(path)
     typed = read_csv(spark, path, None)
     assert dict(typed.dtypes)["n"] == "int"
+
+
+def test_two_loads_of_the_same_records_agree(spark, data_dir):
+    raw = read_raw_text(spark, os.path.join(data_dir, "sf0.001"))
+    first, second = scratch(), scratch()
+    load_records(spark, first, raw.repartition(3))
+    load_records(spark, second, raw.repartition(5))
+    for table in STORED_TABLES:
+        a, b = stored_table(spark, first, table), stored_table(spark, second, table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
