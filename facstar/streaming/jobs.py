@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from facstar.functions.text import fold
+from facstar.functions.time import utc_date
 from facstar.operators.html import extract_fields
 from facstar.operators.validation import with_reasons
 from facstar.plans.maintenance import SnapshotTable
@@ -83,7 +84,7 @@ def stream_daily_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.join(states, fold(batch["state"]) == states["__k"], "left")
         partial = keyed.groupBy(
-            F.to_date(F.col(RUN_COLUMN)).alias("day"), F.col("__s").alias("state"), "facility_code"
+            utc_date(RUN_COLUMN).alias("day"), F.col("__s").alias("state"), "facility_code"
         ).agg(F.count(F.lit(1)).alias("rows"))
         partial.write.mode("overwrite").parquet(_batch_dir(sink, batch_id))
 
