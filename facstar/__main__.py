@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("source_dir")
-    run.add_argument("--output", help="write the result as Parquet here instead of showing it")
+    run.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("facstar").getOrCreate()
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         result = find_job(args.job)(spark, args.source_dir)
         if args.output:
-            result.write.mode("overwrite").parquet(args.output)
+            result.write.parquet(args.output)
         else:
             result.show(20, truncate=False)
 

@@ -7,7 +7,6 @@ did not write in the same run.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from facstar.plans.warehouse import (
     read_raw_text,
 )
 from facstar.schema import INSTITUTION, RAW_COLUMNS, RAW_SCHEMA, RUN_COLUMN
-from facstar.session import maybe_broadcast, work_dir
+from facstar.session import fresh_dir, maybe_broadcast
 from facstar.sources.csv import read_csv, write_csv
 from facstar.sources.warehouse import WarehouseStore, fingerprint
 
@@ -31,8 +30,11 @@ from facstar.sources.warehouse import WarehouseStore, fingerprint
 # -- CSV exchange --------------------------------------------------------------------------
 
 def csv_write_records(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the raw records as one headed CSV dataset and return them read back."""
-    path = output_dir or os.path.join(work_dir(spark, "exchange"), "facility_records_csv")
+    """Write the raw records as one headed CSV dataset and return them read back.
+
+    The dataset goes to `output_dir` (which must not exist yet) or a new folder of this run.
+    """
+    path = output_dir or fresh_dir(spark, "exchange")
     write_csv(read_raw_text(spark, source_dir), path)
     return read_csv(spark, path, RAW_SCHEMA)
 

@@ -358,13 +358,14 @@ def record_validation_quarantine(
 ) -> DataFrame:
     """Check every raw record; store passing rows and, separately, failing rows with reasons.
 
-    Returns one row per record with its reasons and whether it was quarantined.
+    The two tables go into `output_dir` (which must not exist yet) or a new folder of this
+    run. Returns one row per record with its reasons and whether it was quarantined.
     """
     root = output_dir or fresh_dir(spark, "validation")
     checked = with_reasons(raw_records(spark, source_dir), read_gazetteer(spark, source_dir))
     clean, bad = split_by_reasons(checked)
-    clean.write.mode("overwrite").parquet(os.path.join(root, "clean"))
-    bad.write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
+    clean.write.parquet(os.path.join(root, "clean"))
+    bad.write.parquet(os.path.join(root, "quarantine"))
     stored_clean = spark.read.parquet(os.path.join(root, "clean")).select(
         "facility_code", RUN_COLUMN, F.array().cast("array<string>").alias("reasons"),
         F.lit(False).alias("quarantined"),

@@ -39,8 +39,8 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write `df` as a headed CSV dataset at `path`."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write `df` as a headed CSV dataset at `path` (by default a folder that does not exist yet)."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 

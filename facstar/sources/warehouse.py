@@ -50,8 +50,8 @@ class WarehouseStore:
         return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
     def write(self, load_id: str, table: str, df: DataFrame) -> None:
-        """Store one table of an uncommitted load as Parquet, replacing a half-written copy."""
-        df.write.mode("overwrite").parquet(self._load_path(load_id, table))
+        """Store one table of an uncommitted load as Parquet, in the load's own new folder."""
+        df.write.mode("errorifexists").parquet(self._load_path(load_id, table))
 
     def read_uncommitted(self, load_id: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self._load_path(load_id, table))

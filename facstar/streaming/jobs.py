@@ -1,9 +1,10 @@
 """Structured Streaming jobs over folders of arriving Parquet files.
 
 Every job keeps its progress in a checkpoint location, so a stopped job restarts where it left
-off, and writes each micro-batch idempotently (a file sink, or `foreachBatch` writing into a
-folder named by the batch id), so a batch replayed after a failure replaces its own output
-instead of adding to it. `run_available` processes what has arrived and stops.
+off, and writes each micro-batch exactly once: Spark's file sink records the files of every
+committed batch, and the current-state table is merged idempotently, so a batch replayed after
+a failure neither adds rows twice nor needs anything deleted. `run_available` processes what
+has arrived and stops.
 """
 
 from __future__ import annotations
@@ -38,16 +39,15 @@ def page_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
             .parquet(folder).select(*PAGE_COLUMNS))
 
 
-def run_available(query: StreamingQuery) -> None:
-    """Process everything that has arrived, then stop the query."""
+def run_available(queries: StreamingQuery | list[StreamingQuery]) -> None:
+    """Process everything that has arrived, then stop the queries."""
+    queries = queries if isinstance(queries, list) else [queries]
     try:
-        query.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
     finally:
-        query.stop()
-
-
-def _batch_dir(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={batch_id:012d}")
+        for query in queries:
+            query.stop()
 
 
 def stream_page_extraction(spark: SparkSession, pages_folder: str, sink: str, checkpoint: str) -> StreamingQuery:
@@ -75,59 +75,53 @@ def stream_latest_state(spark: SparkSession, records_folder: str, table_root: st
 def stream_daily_counts(
     spark: SparkSession, records_folder: str, gazetteer: DataFrame, sink: str, checkpoint: str
 ) -> StreamingQuery:
-    """Per batch, row counts per (UTC day, gazetteer state, code); late rows are counted too.
+    """Append each arriving row's (UTC day, gazetteer state, code) to a Parquet file sink.
 
-    Codes are kept so that distinct facilities can be counted across batches when reading.
+    Nothing is dropped for arriving late: the counts are taken when reading, over everything
+    the sink holds, so distinct facilities are counted across batches.
     """
     states = bounded_broadcast(gazetteer.groupBy(fold("state").alias("__k")).agg(F.min("state").alias("__s")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.join(states, fold(batch["state"]) == states["__k"], "left")
-        partial = keyed.groupBy(
-            utc_date(RUN_COLUMN).alias("day"), F.col("__s").alias("state"), "facility_code"
-        ).agg(F.count(F.lit(1)).alias("rows"))
-        partial.write.mode("overwrite").parquet(_batch_dir(sink, batch_id))
-
-    return (record_stream(spark, records_folder).writeStream.foreachBatch(write)
-            .option("checkpointLocation", checkpoint).start())
+    stream = record_stream(spark, records_folder)
+    keyed = stream.join(states, fold(stream["state"]) == states["__k"], "left").select(
+        utc_date(RUN_COLUMN).alias("day"), F.col("__s").alias("state"), "facility_code"
+    )
+    return (keyed.writeStream.format("parquet").option("path", sink)
+            .option("checkpointLocation", checkpoint).outputMode("append").start())
 
 
 def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
-    partials = spark.read.parquet(os.path.join(sink, "batch=*"))
-    return partials.groupBy("day", "state").agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.count_distinct("facility_code").cast("bigint").alias("facilities"),
+    """Rows and distinct facilities per (day, state) over everything streamed so far."""
+    return spark.read.parquet(sink).groupBy("day", "state").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("facility_code").alias("facilities"),
     )
 
 
 def stream_quarantine(
     spark: SparkSession, records_folder: str, gazetteer: DataFrame, clean_sink: str,
     quarantine_sink: str, checkpoint: str,
-) -> StreamingQuery:
-    """Validate arriving records; passing rows go to one sink, failing rows (with reasons) to
-    another. Each batch rewrites only its own folder in both sinks."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        checked = with_reasons(batch, gazetteer).persist()
-        try:
-            checked.where(~F.col("quarantined")).drop("reasons", "quarantined").write.mode(
-                "overwrite").parquet(_batch_dir(clean_sink, batch_id))
-            checked.where(F.col("quarantined")).write.mode("overwrite").parquet(
-                _batch_dir(quarantine_sink, batch_id))
-        finally:
-            checked.unpersist()
-
-    return (record_stream(spark, records_folder).writeStream.foreachBatch(write)
-            .option("checkpointLocation", checkpoint).start())
+) -> list[StreamingQuery]:
+    """Validate arriving records; passing rows go to one file sink, failing rows with their
+    reasons to another. Each sink is its own query with its own progress, and Spark's file
+    sink writes every batch exactly once."""
+    checked = with_reasons(record_stream(spark, records_folder), gazetteer)
+    clean = checked.where(~F.col("quarantined")).drop("reasons", "quarantined")
+    bad = checked.where(F.col("quarantined"))
+    return [
+        clean.writeStream.format("parquet").option("path", clean_sink)
+        .option("checkpointLocation", os.path.join(checkpoint, "clean")).outputMode("append").start(),
+        bad.writeStream.format("parquet").option("path", quarantine_sink)
+        .option("checkpointLocation", os.path.join(checkpoint, "quarantine")).outputMode("append").start(),
+    ]
 
 
 def read_quarantine_outcome(spark: SparkSession, clean_sink: str, quarantine_sink: str) -> DataFrame:
     """Every streamed row once, with its reasons: passing rows have none."""
-    clean = spark.read.schema(RAW_SCHEMA).parquet(os.path.join(clean_sink, "batch=*")).select(
+    clean = spark.read.schema(RAW_SCHEMA).parquet(clean_sink).select(
         "facility_code", RUN_COLUMN, F.array().cast("array<string>").alias("reasons"),
         F.lit(False).alias("quarantined"),
     )
-    bad = spark.read.parquet(os.path.join(quarantine_sink, "batch=*")).select(
+    bad = spark.read.parquet(quarantine_sink).select(
         "facility_code", RUN_COLUMN, "reasons", "quarantined"
     )
     return clean.unionByName(bad)
