@@ -608,6 +608,31 @@ SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM counts
 
 REGISTRY_WAREHOUSE_LOAD_SQL = warehouse_counts_sql()
 
+# Components by recursive reachability over all linked pairs: fine for a test, unlike the job.
+FACILITY_DUPLICATE_CLUSTERS_SQL = f"""
+WITH RECURSIVE
+raw AS (SELECT facility_code, phone_number, email_address FROM facility_records WHERE facility_code IS NOT NULL),
+m AS (
+  SELECT facility_code AS node, 'p:' || d AS value FROM (
+    SELECT facility_code, regexp_replace(regexp_replace(phone_number, '[^0-9]', '', 'g'), '^234', '0') AS d FROM raw
+  ) WHERE length(d) >= 10
+  UNION
+  SELECT facility_code, 'e:' || lower(trim(email_address, {WS})) FROM raw
+  WHERE lower(trim(email_address, {WS})) <> ''
+),
+e AS (SELECT DISTINCT a.node AS src, b.node AS dst FROM m a JOIN m b ON a.value = b.value AND a.node <> b.node),
+nodes AS (SELECT DISTINCT facility_code AS node FROM raw),
+reach(node, comp) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.dst, r.comp FROM reach r JOIN e ON r.node = e.src
+),
+comp AS (SELECT node, min(comp) AS cid FROM reach GROUP BY node),
+sizes AS (SELECT cid, count(*) AS size FROM comp GROUP BY cid)
+SELECT c.node AS facility_code, c.cid AS cluster_id, s.size
+FROM comp c JOIN sizes s ON c.cid = s.cid WHERE s.size >= 2
+"""
+
 LGA_FACILITY_DENSITY_SQL = f"""
 {_facilities_sql()},
 g AS (SELECT lga_id, state, lga, population_est, {_fold_collapsed('state')} AS sk, {_fold_collapsed('lga')} AS lk FROM lga_gazetteer),
@@ -698,4 +723,5 @@ REFERENCE_SQL: dict[str, str] = {
     "check_not_null": CHECK_NOT_NULL_SQL,
     "csv_write_records": CSV_WRITE_RECORDS_SQL,
     "lga_facility_density": LGA_FACILITY_DENSITY_SQL,
+    "facility_duplicate_clusters": FACILITY_DUPLICATE_CLUSTERS_SQL,
 }
