@@ -20,6 +20,7 @@ from facstar.schema import (
     INSTITUTION,
     LOCATION,
     MEASURE_COLUMNS,
+    MODEL_TABLES,
     MULTI_VALUED_COLUMNS,
     RAW_COLUMNS,
     SCALAR_COLUMNS,
@@ -648,6 +649,18 @@ SELECT g.lga_id, g.state, g.lga, g.population_est,
 FROM g LEFT JOIN per ON g.lga_id = per.lga_id
 """
 
+WAREHOUSE_TABLE_SCAN_SQL = f"""
+WITH c AS ({REGISTRY_WAREHOUSE_LOAD_SQL})
+SELECT m.model AS table_name, c.row_count, CAST(m.n AS INTEGER) AS n_columns
+FROM c JOIN (VALUES {", ".join(f"('{loaded}', '{model}', {len(cols)})" for loaded, model, cols in MODEL_TABLES)})
+  AS m(loaded, model, n) ON c.table_name = m.loaded
+"""
+
+SERVICE_CATEGORY_EXPLODE_SQL = f"""
+WITH lists AS ({LIST_LITERAL_PARSE_SQL.replace('SELECT facility_code,', 'SELECT facility_code, scraped_at,')})
+{" UNION ALL ".join(f"SELECT facility_code, scraped_at, '{label}' AS service_type, {c} AS service_names FROM lists" for c, label in SERVICE_LABELS)}
+"""
+
 CSV_WRITE_RECORDS_SQL = f"SELECT {", ".join(RAW_COLUMNS)}, scraped_at FROM facility_records"
 
 DAILY_SCRAPE_COUNTS_SQL = f"""
@@ -724,4 +737,6 @@ REFERENCE_SQL: dict[str, str] = {
     "csv_write_records": CSV_WRITE_RECORDS_SQL,
     "lga_facility_density": LGA_FACILITY_DENSITY_SQL,
     "facility_duplicate_clusters": FACILITY_DUPLICATE_CLUSTERS_SQL,
+    "warehouse_table_scan": WAREHOUSE_TABLE_SCAN_SQL,
+    "service_category_explode": SERVICE_CATEGORY_EXPLODE_SQL,
 }
