@@ -661,6 +661,13 @@ WITH lists AS ({LIST_LITERAL_PARSE_SQL.replace('SELECT facility_code,', 'SELECT
 {" UNION ALL ".join(f"SELECT facility_code, scraped_at, '{label}' AS service_type, {c} AS service_names FROM lists" for c, label in SERVICE_LABELS)}
 """
 
+SERVICE_MAP_BUILD_SQL = f"""
+WITH lists AS ({LIST_LITERAL_PARSE_SQL.replace('SELECT facility_code,', 'SELECT facility_code, scraped_at,')})
+SELECT facility_code, scraped_at,
+       MAP {{{", ".join(f"'{label}': {c}" for c, label in SERVICE_LABELS)}}} AS services
+FROM lists
+"""
+
 CSV_WRITE_RECORDS_SQL = f"SELECT {", ".join(RAW_COLUMNS)}, scraped_at FROM facility_records"
 
 DAILY_SCRAPE_COUNTS_SQL = f"""
@@ -739,4 +746,5 @@ REFERENCE_SQL: dict[str, str] = {
     "facility_duplicate_clusters": FACILITY_DUPLICATE_CLUSTERS_SQL,
     "warehouse_table_scan": WAREHOUSE_TABLE_SCAN_SQL,
     "service_category_explode": SERVICE_CATEGORY_EXPLODE_SQL,
+    "service_map_build": SERVICE_MAP_BUILD_SQL,
 }
