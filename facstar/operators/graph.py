@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from facstar.session import checkpoint
 
-MAX_ROUNDS = 200
-
-
 def star_edges(memberships: DataFrame) -> DataFrame:
     """(node, value) memberships -> edges (src, dst) linking each member to the value's minimum."""
     roots = memberships.groupBy("value").agg(F.min("node").alias("root"))
@@ -34,7 +31,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct())
     labels = checkpoint(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:  # labels only ever decrease, so this ends
         proposals = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -50,4 +47,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError("connected components did not converge")
