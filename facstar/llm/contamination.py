@@ -170,9 +170,17 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _with_document(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Overlaps of `docs` next to `text` and a struct of the other columns, whatever their names."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return with_overlaps(docs.select(others.alias("document"), "text"), benchmark)
+
+
 def remove_contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`docs` without its contaminated documents."""
-    return with_overlaps(docs, benchmark).where(~is_contaminated()).drop(OVERLAP)
+    return _with_document(docs, benchmark).where(~is_contaminated()).select(
+        *[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns]
+    )
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -184,6 +192,7 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> DataFram
                 'place', h.end),
             a -> cast(concat(a.kept, substring(cast(text as binary), int(a.place) + 1)) as string))
     """)
-    return with_overlaps(docs, benchmark).withColumn(
-        "text", F.when(F.size(f"{OVERLAP}.hits") > 0, cut).otherwise(F.col("text"))
-    ).drop(OVERLAP)
+    text = F.when(F.size(f"{OVERLAP}.hits") > 0, cut).otherwise(F.col("text")).alias("text")
+    return _with_document(docs, benchmark).select(
+        *[text if c == "text" else F.col("document")[c].alias(c) for c in docs.columns]
+    )

@@ -91,7 +91,10 @@ def with_measures(docs: DataFrame) -> DataFrame:
             (a, i) -> named_struct('words', a.words + i + 3 - greatest(i, a.next), 'next', i + 3),
             a -> a.words)
     """)
-    return repeats.withColumn("n_repeat_words", covered).drop(
+    # Spark moves filters below computed columns and computes those again there, inside out and for
+    # every word. It doesn't do so where a column depends on the partition, as this one seems to.
+    held = F.when(F.spark_partition_id() >= 0, covered)
+    return repeats.withColumn("n_repeat_words", held).drop(
         "quality_words", "quality_lines", "quality_places", "quality_windows", "quality_repeats"
     )
 

@@ -60,7 +60,7 @@ def test_contamination_of_sample(spark, sample_docs, data_dir):
 def test_removing_contamination(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, "an old stone mill"), (2, "漢字")], "item_id long, text string")
     kept = contamination.remove_contaminated_documents(odd_docs, benchmark.where("item_id = 2"))
-    assert kept.columns == [c for c in odd_docs.columns if c != contamination.OVERLAP]
+    assert kept.columns == odd_docs.columns
     assert kept.count() == len(ODD_TEXTS) - 1 and kept.where("doc_id = 8").count() == 0
     cut = {r["doc_id"]: r["text"] for r in contamination.remove_contaminated_spans(odd_docs, benchmark).collect()}
     assert cut[5] == PROSE.replace("an old stone mill", "")
