@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
 
 import numpy as np
 
 # Distinct words kept per process; beyond it the cache starts anew.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 600_000
 
 
 class _Codes(dict):
@@ -36,6 +37,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._separator = min(self._tokenizer.get_added_tokens_decoder().items(), default=None)
         self._cache_words = cache_words
         self._reset()
 
@@ -54,12 +56,23 @@ class WordEncoder:
             codes.extend(map(self._codes.__getitem__, words))
             sizes.append(len(words))
         new, self._codes.new = self._codes.new, []
-        for i in range(0, len(new), 4096):
-            for e in self._tokenizer.encode_batch_fast(new[i:i + 4096], add_special_tokens=False):
-                self._ids.extend(e.ids)
+        for i in range(0, len(new), 256):
+            for ids in self._encode_words(new[i:i + 256]):
+                self._ids.extend(ids)
                 self._ends.append(len(self._ids))
         return np.array(codes), np.array(sizes)
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word: of all at once with a special token between them, where none has it."""
+        if self._separator:
+            number, token = self._separator
+            joined = token.content.join(words)
+            if joined.count(token.content) == len(words) - 1:
+                ids = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+                ends = [i for i, x in enumerate(ids) if x == number] + [len(ids)]
+                return [ids[a:b] for a, b in zip([0, *(e + 1 for e in ends)], ends)]
+        return [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each text."""
         if not texts:
@@ -79,6 +92,12 @@ class WordEncoder:
         return _sums(np.diff(np.array(self._ends))[codes], sizes)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """This process's encoder, which keeps its words from one Spark task to the next."""
+    return WordEncoder(tokenizer_json)
+
+
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of `values`; every run has at least one value."""
     return np.add.reduceat(values, np.cumsum(sizes) - sizes)

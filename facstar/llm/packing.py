@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from facstar.llm.batches import text_chunks
-from facstar.llm.encoding import WordEncoder
+from facstar.llm.encoding import word_encoder
 
 CAPACITIES = (1024, 2048, 4096, 8192)
 
@@ -104,7 +104,7 @@ def pack_documents(
     ])
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = word_encoder(tokenizer.value)
         task, done = TaskContext.get().partitionId(), 0
         waiting: list[tuple[int | None, int, int]] = []
 

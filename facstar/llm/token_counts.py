@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +48,8 @@ HERE, BEFORE = 1, 2
 CHUNK = 64
 
 # Compiled states and remembered words per process; beyond either, compilation starts anew.
-MAX_STATES = 1_000_000
-MAX_WORDS = 1_000_000
+MAX_STATES = 400_000
+MAX_WORDS = 500_000
 
 
 def _splitter_step(state: int, symbol: int) -> tuple[int, int]:
@@ -269,6 +270,12 @@ class TokenCounter:
         return extra + np.bincount(np.array(owners)[piece], weights=counts, minlength=len(texts)).astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def token_counter(tokenizer_json: str) -> TokenCounter:
+    """This process's counter, which keeps what it has compiled from one Spark task to the next."""
+    return TokenCounter(tokenizer_json)
+
+
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 1024) -> DataFrame:
     """Size of every row of `docs` (doc_id, text): doc_id, n_bytes, n_tokens and over_limit.
 
@@ -278,7 +285,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 1024) -> Dat
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(tokenizer.value)
+        counter = token_counter(tokenizer.value)
         for batch, texts in text_chunks(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(counter.count(texts))],

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facstar.llm.batches import text_chunks
-from facstar.llm.encoding import WordEncoder
+from facstar.llm.encoding import word_encoder
 
 BLOCK_IDS = 1 << 16
 
@@ -102,7 +102,7 @@ def write_tokens(
     ])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = word_encoder(tokenizer.value)
         shard = _Shard(TaskContext.get().partitionId(), block_ids, bits)
         for batch, texts in text_chunks(batches):
             ids, lengths = encoder.encode(texts)
