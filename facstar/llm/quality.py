@@ -39,7 +39,7 @@ THRESHOLDS = (
     Threshold("word_length", "word_chars / n_words", 2.5, 12),
     Threshold("symbols_per_word", "n_symbols / n_words", most=0.25),
     Threshold("stop_words", "n_stop_words", least=2),
-    Threshold("duplicate_lines", "n_dup_lines / n_lines", most=0.3),
+    Threshold("duplicate_lines", "n_dup_lines / n_lines", most=0.5),
 )
 
 MIN_WORDS = 50
