@@ -38,14 +38,18 @@ def collapse_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), WHITE_SPACE_CLASS + "+", " ")
 
 
+def _case_fold(c: Column) -> Column:
+    return F.replace(F.lower(c), F.lit("ß"), F.lit("ss"))
+
+
 def fold(c: Column | str) -> Column:
-    """Matching key for names typed by people: trimmed and lower-cased."""
-    return F.lower(strip_ws(c))
+    """Matching key for names typed by people: trimmed and case-folded, so that `ß` equals `SS`."""
+    return _case_fold(strip_ws(c))
 
 
 def fold_collapsed(c: Column | str) -> Column:
     """Like `fold`, and inner white-space runs count as one space."""
-    return F.lower(collapse_ws(strip_ws(c)))
+    return _case_fold(collapse_ws(strip_ws(c)))
 
 
 def null_if_empty(c: Column | str) -> Column:

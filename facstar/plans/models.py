@@ -44,10 +44,11 @@ def facility_level_classifier(spark: SparkSession, source_dir: str) -> DataFrame
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=40, maxDepth=8, seed=7)
     model = Pipeline(stages=[indexer, assembler, forest]).fit(known.where(F.col("split") == "train"))
     labels = model.stages[0].labels
-    scored = model.transform(data.withColumn("level", F.coalesce("level", F.lit("primary"))))
+    # The indexer asks for a level of every row; unknown ones stay unknown in the result.
+    scored = model.transform(data.withColumn("known_level", F.col("level")).fillna("primary", ["level"]))
     back = IndexToString(inputCol="prediction", outputCol="predicted_level", labels=labels)
     return back.transform(scored).select(
-        "facility_code", F.col("level").alias("facility_level"), "predicted_level", "split"
+        "facility_code", F.col("known_level").alias("facility_level"), "predicted_level", "split"
     )
 
 

@@ -56,7 +56,8 @@ def read_raw_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def default_warehouse_dir(spark: SparkSession, source_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    address = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    digest = hashlib.sha1(address.encode()).hexdigest()[:12]
     return work_dir(spark, "warehouse", digest)
 
 
@@ -138,7 +139,8 @@ def ensure_loaded(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     store = WarehouseStore(spark, root)
     current = store.current()
     source = file_fingerprint(spark, table_path(source_dir, RECORDS))
-    if current is None or current.source != source:
+    # A refresh adds its batches after the source that was loaded first, and keeps it.
+    if current is None or source not in current.source.split(";"):
         load_star(spark, clean_records(spread(raw)), root, source)
     return store
 

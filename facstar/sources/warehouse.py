@@ -67,10 +67,9 @@ class WarehouseStore:
             rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._commit_path("*")).collect()
         except AnalysisException:
             return []
-        return sorted(
-            (Commit(r.load_id, r.source or "", dict(r.row_counts or {})) for r in rows),
-            key=lambda c: c.load_id,
-        )
+        # In the order in which loads finished, not in which they began.
+        rows.sort(key=lambda r: (r[1], r.load_id))
+        return [Commit(r.load_id, r.source or "", dict(r.row_counts or {})) for r in rows]
 
     def current(self) -> Commit | None:
         """The newest committed load, or None."""
@@ -106,16 +105,15 @@ def file_fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def fingerprint(df: DataFrame) -> str:
-    """A content fingerprint of a DataFrame: its files, row count and a row-hash sum.
+    """A content fingerprint of a DataFrame, wherever it is stored: row count and a row-hash sum.
 
     This reads every row; for a table stored as files prefer `file_fingerprint`.
     """
-    files = ",".join(sorted(df.inputFiles()))
     row = df.select(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h"),
     ).first()
-    return f"{files}|{row['n']}|{row['h']}"
+    return f"{row['n']}|{row['h']}"
 
 
 __all__ = ["Commit", "WarehouseStore", "file_fingerprint", "fingerprint"]

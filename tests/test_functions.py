@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from facstar.functions.clean import format_phone, lenient_int, parse_date_time, parse_decimal
 from facstar.functions.lists import parse_multivalue
-from facstar.functions.text import null_if_empty_list
+from facstar.functions.text import fold, null_if_empty_list
 
 
 def one_column(spark, values, fn):
@@ -59,3 +59,10 @@ def test_parse_multivalue(spark):
         [],
         [],
     ]
+
+
+def test_dates_and_folding_take_whole_values(spark):
+    df = spark.createDataFrame([("2020-01-01\n", " Straße"), ("2020-01-01", "STRASSE ")], "d string, n string")
+    rows = df.select(parse_date_time(F.col("d")), fold("n")).collect()
+    assert rows[0][0] is None and rows[1][0] is not None
+    assert rows[0][1] == rows[1][1] == "strasse"

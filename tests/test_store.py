@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from facstar.plans.maintenance import SnapshotTable, load_records, refresh_warehouse, stored_table
-from facstar.plans.warehouse import read_raw_text
+from facstar.plans.warehouse import ensure_loaded, read_raw_text, registry_warehouse_load
 from facstar.schema import RAW_COLUMNS, RAW_SCHEMA, STORED_TABLES
 from facstar.sources.csv import read_csv, write_csv
 from facstar.sources.warehouse import WarehouseStore
@@ -91,3 +91,18 @@ def test_two_loads_of_the_same_records_agree(spark, data_dir):
     for table in STORED_TABLES:
         a, b = stored_table(spark, first, table), stored_table(spark, second, table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_queries_keep_what_a_refresh_added(spark, data_dir):
+    source, root = os.path.join(data_dir, "sf0.001"), scratch()
+    registry_warehouse_load(spark, source, root)
+    raw = read_raw_text(spark, source)
+    batch = raw.limit(40).withColumn("facility_code", F.concat("facility_code", F.lit("/new")))
+    paths = [os.path.join(scratch(), "batch") for _ in range(2)]
+    batch.write.parquet(paths[0])
+    spark.read.parquet(paths[0]).write.parquet(paths[1])
+    refresh_warehouse(spark, root, spark.read.parquet(paths[0]))
+    refreshed = WarehouseStore(spark, root).current()
+    # The same rows from another folder are the same batch, and a later query reloads nothing.
+    refresh_warehouse(spark, root, spark.read.parquet(paths[1]))
+    assert ensure_loaded(spark, source, root).current() == refreshed
