@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facstar.functions.text import null_if_empty
 from facstar.operators.cleaning import with_service_map
-from facstar.schema import DAYS_COLUMN, SCALAR_COLUMNS
+from facstar.schema import DAYS_COLUMN, SCALAR_COLUMNS, SERVICE_COLUMNS
 
 
 def explode_days(df: DataFrame, carry: Sequence[str], days: str = DAYS_COLUMN) -> DataFrame:
@@ -56,6 +56,25 @@ def flatten(cleaned: DataFrame, carry: Sequence[str] = SCALAR_COLUMNS) -> DataFr
     )
 
 
+def distinct_day_services(cleaned: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """The distinct (carry, day, service_name) of each record's flat rows.
+
+    Repeated days and names, also names listed in several categories, are dropped inside the
+    record, before they multiply each other.
+    """
+    def items(column: str) -> Column:
+        return F.when(F.size(column) > 0, F.transform(column, null_if_empty)).otherwise(
+            F.array(F.lit(None).cast("string"))
+        )
+
+    names = F.flatten(F.array(*[items(c) for c in SERVICE_COLUMNS]))
+    by_day = cleaned.select(
+        *carry, F.explode(F.array_distinct(items(DAYS_COLUMN))).alias("day"),
+        F.array_distinct(names).alias("names"),
+    )
+    return by_day.select(*carry, "day", F.explode("names").alias("service_name"))
+
+
 def service_pairs(cleaned: DataFrame) -> DataFrame:
     """(service_type, service_name) of every flat row, without the other columns."""
     return explode_service_names(

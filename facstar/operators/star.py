@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facstar.operators.keys import KeyedTuples, attach_key, dense_keys
-from facstar.operators.normalize import day_values, flatten, service_pairs
+from facstar.operators.normalize import day_values, distinct_day_services, flatten, service_pairs
 from facstar.schema import (
     COMMON_SERVICES,
     CONTACTS,
@@ -29,6 +29,7 @@ from facstar.schema import (
     INSTITUTION,
     KEYED_COLUMNS,
     LOCATION,
+    MEASURE_COLUMNS,
     OPERATIONAL_DAY,
     SCALAR_COLUMNS,
     SERVICE_COLUMNS,
@@ -146,24 +147,28 @@ class Star:
     def keyed_flat(self) -> DataFrame:
         """Flat rows with all six keys, in the stored column order."""
         carry = [*SCALAR_COLUMNS, *[d.key for d in RECORD_LEVEL]]
-        flat = flatten(self.keyed_records, carry)
+        return self._with_multivalued_keys(flatten(self.keyed_records, carry)).select(*KEYED_COLUMNS)
+
+    def _with_multivalued_keys(self, flat: DataFrame) -> DataFrame:
         flat = attach_key(flat, self.operational_day, ["day"], OPERATIONAL_DAY.key,
                           self.broadcast_limit)
-        flat = attach_key(flat, self.specialized_services, ["service_name"],
+        return attach_key(flat, self.specialized_services, ["service_name"],
                           SPECIALIZED_SERVICES.key, self.broadcast_limit)
-        return flat.select(*KEYED_COLUMNS)
 
     # -- outputs -----------------------------------------------------------------------
     def fact(self) -> DataFrame:
         """Distinct (six keys, seventeen measures), sorted by institution_key.
 
+        Each record's repeated days and service names go before it is exploded.
         One range shuffle on the whole row serves both steps: equal rows land in the same
         partition, so `distinct` needs no second exchange, and sorting each partition then
         orders the whole table. Ordering by all columns, not the key alone, lets a very
         common key be split across partitions.
         """
         order = [F.col(c).asc_nulls_first() for c in FACT_COLUMNS]
-        rows = self.keyed_flat().select(*FACT_COLUMNS)
+        carry = [*[d.key for d in RECORD_LEVEL], *MEASURE_COLUMNS]
+        flat = distinct_day_services(self.keyed_records, carry)
+        rows = self._with_multivalued_keys(flat).select(*FACT_COLUMNS)
         return rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
 
     def doctors(self) -> DataFrame:

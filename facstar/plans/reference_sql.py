@@ -230,12 +230,21 @@ SELECT * FROM keyed WHERE number_of_doctors > 0
 """
 
 DOCTOR_FACILITIES_REPORT_SQL = f"""
-WITH fact AS ({FACT_PERSONNEL_SQL}),
-inst AS ({DIM_INSTITUTIONS_SQL})
-SELECT DISTINCT i.institution_key AS Facility_Key, i.facility_name AS Facility_Name
-FROM fact f JOIN inst i ON f.institution_key = i.institution_key
-WHERE f.number_of_doctors > 0
-ORDER BY Facility_Key
+WITH keyed AS ({ASSIGN_DIMENSION_KEYS_SQL})
+SELECT institution_key AS Facility_Key, min(facility_name) AS Facility_Name
+FROM keyed GROUP BY institution_key HAVING max(number_of_doctors) > 0
+"""
+
+WEEKDAY_DOCTORS_BY_STATE_SQL = f"""
+WITH flat AS ({FIRST_NORMAL_FORM_FLATTEN_SQL}),
+places AS (
+  SELECT row({", ".join(INSTITUTION.natural_key)}) AS facility,
+         row({", ".join(LOCATION.natural_key)}) AS place, state, day, max(number_of_doctors) AS doctors
+  FROM flat GROUP BY ALL
+)
+SELECT state, day, count(DISTINCT facility) AS facilities,
+       CAST(coalesce(sum(doctors), 0) AS BIGINT) AS doctors
+FROM places GROUP BY state, day
 """
 
 _ORDERED_ROW = ", ".join(f"{c} NULLS FIRST" for c in RAW_COLUMNS)
@@ -712,7 +721,7 @@ REFERENCE_SQL: dict[str, str] = {
     "fact_personnel": FACT_PERSONNEL_SQL,
     "doctor_row_filter": DOCTOR_ROW_FILTER_SQL,
     "doctor_facilities_report": DOCTOR_FACILITIES_REPORT_SQL,
-    "doctor_facilities_sql": DOCTOR_FACILITIES_REPORT_SQL,
+    "weekday_doctors_by_state": WEEKDAY_DOCTORS_BY_STATE_SQL,
     "latest_facility_snapshot": LATEST_FACILITY_SNAPSHOT_SQL,
     "staff_totals_by_state": STAFF_TOTALS_BY_STATE_SQL,
     "staff_mix_by_level": STAFF_MIX_BY_LEVEL_SQL,

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from facstar.functions.text import fold
@@ -28,15 +29,23 @@ from facstar.sources.tables import PAGE_COLUMNS
 PAGE_SCHEMA = "page_id bigint, url string, fetched_at timestamp, http_status int, html string"
 
 
-def record_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw records arriving as Parquet files in `folder`, oldest file first."""
-    return (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def _arriving(spark: SparkSession, schema: T.StructType | str, folder: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
-def page_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder).select(*PAGE_COLUMNS))
+def record_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw records arriving as Parquet files in `folder`, oldest file first.
+
+    A batch takes all files that have arrived, or at most `files_per_batch`.
+    """
+    return _arriving(spark, RAW_SCHEMA, folder, files_per_batch)
+
+
+def page_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    return _arriving(spark, PAGE_SCHEMA, folder, files_per_batch).select(*PAGE_COLUMNS)
 
 
 def run_available(queries: StreamingQuery | list[StreamingQuery]) -> None:
@@ -50,14 +59,19 @@ def run_available(queries: StreamingQuery | list[StreamingQuery]) -> None:
             query.stop()
 
 
-def stream_page_extraction(spark: SparkSession, pages_folder: str, sink: str, checkpoint: str) -> StreamingQuery:
+def stream_page_extraction(
+    spark: SparkSession, pages_folder: str, sink: str, checkpoint: str, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Extract the 56-field record of each arriving page into a Parquet file sink."""
-    records = extract_fields(page_stream(spark, pages_folder), RECORD_RULES)
+    records = extract_fields(page_stream(spark, pages_folder, files_per_batch), RECORD_RULES)
     return (records.writeStream.format("parquet").option("path", sink)
             .option("checkpointLocation", checkpoint).outputMode("append").start())
 
 
-def stream_latest_state(spark: SparkSession, records_folder: str, table_root: str, checkpoint: str) -> StreamingQuery:
+def stream_latest_state(
+    spark: SparkSession, records_folder: str, table_root: str, checkpoint: str,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Upsert arriving records into a per-facility current-state table.
 
     Each batch is merged by keeping, per code, the latest row of table and batch together, so
@@ -68,12 +82,13 @@ def stream_latest_state(spark: SparkSession, records_folder: str, table_root: st
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch)
 
-    return (record_stream(spark, records_folder).writeStream.foreachBatch(upsert)
+    return (record_stream(spark, records_folder, files_per_batch).writeStream.foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).start())
 
 
 def stream_daily_counts(
-    spark: SparkSession, records_folder: str, gazetteer: DataFrame, sink: str, checkpoint: str
+    spark: SparkSession, records_folder: str, gazetteer: DataFrame, sink: str, checkpoint: str,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append each arriving row's (UTC day, gazetteer state, code) to a Parquet file sink.
 
@@ -81,7 +96,7 @@ def stream_daily_counts(
     the sink holds, so distinct facilities are counted across batches.
     """
     states = bounded_broadcast(gazetteer.groupBy(fold("state").alias("__k")).agg(F.min("state").alias("__s")))
-    stream = record_stream(spark, records_folder)
+    stream = record_stream(spark, records_folder, files_per_batch)
     keyed = stream.join(states, fold(stream["state"]) == states["__k"], "left").select(
         utc_date(RUN_COLUMN).alias("day"), F.col("__s").alias("state"), "facility_code"
     )
@@ -99,12 +114,12 @@ def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def stream_quarantine(
     spark: SparkSession, records_folder: str, gazetteer: DataFrame, clean_sink: str,
-    quarantine_sink: str, checkpoint: str,
+    quarantine_sink: str, checkpoint: str, files_per_batch: int | None = None,
 ) -> list[StreamingQuery]:
     """Validate arriving records; passing rows go to one file sink, failing rows with their
     reasons to another. Each sink is its own query with its own progress, and Spark's file
     sink writes every batch exactly once."""
-    checked = with_reasons(record_stream(spark, records_folder), gazetteer)
+    checked = with_reasons(record_stream(spark, records_folder, files_per_batch), gazetteer)
     clean = checked.where(~F.col("quarantined")).drop("reasons", "quarantined")
     bad = checked.where(F.col("quarantined"))
     return [
