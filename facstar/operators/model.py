@@ -93,7 +93,7 @@ def orphan_counts(
     """
     if ranges is None:
         ranges = dense_key_ranges(dimensions)
-    dense = [k for k in KEY_COLUMNS if ranges[k] is not None]
+    dense = [k for k in dimensions if ranges[k] is not None]
     parts = []
     if dense:
         outside = fact.agg(*[
@@ -103,7 +103,7 @@ def orphan_counts(
         parts.append(outside.select(F.explode(F.array(*[
             F.struct(F.lit(k).alias("fk"), F.col(k).cast("bigint").alias("orphans")) for k in dense
         ])).alias("r")).select("r.fk", "r.orphans"))
-    for key in KEY_COLUMNS:
+    for key in dimensions:
         if ranges[key] is not None:
             continue
         dim_keys = dimensions[key].select(key).distinct()

@@ -14,6 +14,7 @@ from facstar.schema import RAW_COLUMNS, RUN_COLUMN
 
 RECORDS = "facility_records"
 PAGES = "facility_pages"
+RECORD_PAGES = "record_pages"
 GAZETTEER = "lga_gazetteer"
 
 PAGE_COLUMNS = ["page_id", "url", "fetched_at", "http_status", "html"]
@@ -33,9 +34,9 @@ def read_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string") for c in RAW_COLUMNS], F.col(RUN_COLUMN))
 
 
-def read_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_pages(spark: SparkSession, source_dir: str, table: str = PAGES) -> DataFrame:
     """Fetched detail pages."""
-    return spark.read.parquet(table_path(source_dir, PAGES)).select(*PAGE_COLUMNS)
+    return spark.read.parquet(table_path(source_dir, table)).select(*PAGE_COLUMNS)
 
 
 def read_gazetteer(spark: SparkSession, source_dir: str) -> DataFrame:
