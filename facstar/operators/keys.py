@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facstar.session import BROADCAST_ROW_LIMIT, checkpoint, maybe_broadcast
+from facstar.session import BROADCAST_BYTE_LIMIT, checkpoint, maybe_broadcast, row_bytes
 
 # monotonically_increasing_id() puts the partition index in the upper 31 bits and the row's
 # position inside the partition in the lower 33 bits.
@@ -33,10 +33,11 @@ _POSITION_MASK = (1 << 33) - 1
 
 @dataclass
 class KeyedTuples:
-    """Distinct tuples with their key, plus the tuple count (for join planning)."""
+    """Distinct tuples with their key, their number, and their size in bytes (for join planning)."""
 
     df: DataFrame
     rows: int
+    size: int
 
 
 def ascending(columns: Sequence[str]) -> list[Column]:
@@ -69,18 +70,19 @@ def dense_keys(
     )
     tagged = checkpoint(tagged)
     counts = sorted(
-        (r["_part"], r["n"])
-        for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
+        tuple(r) for r in tagged.groupBy("_part").agg(
+            F.count(F.lit(1)), F.sum(row_bytes(tagged))
+        ).collect()
     )
     offsets, total = [], 0
-    for part, n in counts:
+    for part, n, _ in counts:
         offsets.append((part, total))
         total += n
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
     keyed = tagged.join(F.broadcast(offset_df), "_part").select(
         (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("int").alias(key), *columns
     )
-    return KeyedTuples(keyed, total)
+    return KeyedTuples(keyed, total, sum(size for _, _, size in counts))
 
 
 def attach_key(
@@ -88,7 +90,7 @@ def attach_key(
     keyed: KeyedTuples,
     columns: Sequence[str],
     key: str,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_limit: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
     """Append `key` to every row of `df` by matching its tuple, nulls equal to nulls.
 
@@ -99,7 +101,7 @@ def attach_key(
     renamed = keyed.df.select(
         F.col(key).alias(f"__{key}"), *[F.col(c).alias(f"__k_{c}") for c in columns]
     )
-    right = maybe_broadcast(renamed, keyed.rows, broadcast_limit)
+    right = maybe_broadcast(renamed, keyed.size, broadcast_limit)
     cond = reduce(
         lambda a, b: a & b, [df[c].eqNullSafe(right[f"__k_{c}"]) for c in columns]
     )

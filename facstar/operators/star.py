@@ -36,7 +36,7 @@ from facstar.schema import (
     SPECIALIZED_SERVICES,
     Dimension,
 )
-from facstar.session import BROADCAST_ROW_LIMIT
+from facstar.session import BROADCAST_BYTE_LIMIT
 
 RECORD_LEVEL = [INSTITUTION, LOCATION, CONTACTS, COMMON_SERVICES]
 # A stable per-record id stored with cleaned records; it lets large dimensions be matched on
@@ -47,7 +47,7 @@ RECORD_ID = "record_id"
 class Star:
     """Builds the star from cleaned records; every piece is computed once, on first use."""
 
-    def __init__(self, cleaned: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT):
+    def __init__(self, cleaned: DataFrame, broadcast_limit: int = BROADCAST_BYTE_LIMIT):
         self.has_record_id = RECORD_ID in cleaned.columns
         extra = [RECORD_ID] if self.has_record_id else []
         self.cleaned = cleaned.select(*SCALAR_COLUMNS, DAYS_COLUMN, *SERVICE_COLUMNS, *extra)
@@ -125,7 +125,7 @@ class Star:
         shuffle of the wide rows per dimension.
         """
         self.prepare()
-        small = [d for d in RECORD_LEVEL if self.keyed(d).rows <= self.broadcast_limit]
+        small = [d for d in RECORD_LEVEL if self.keyed(d).size <= self.broadcast_limit]
         large = [d for d in RECORD_LEVEL if d not in small]
         df = self.cleaned
         if large and self.has_record_id:

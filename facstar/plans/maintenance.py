@@ -22,7 +22,7 @@ from facstar.plans.warehouse import (
     read_raw_text,
 )
 from facstar.schema import INSTITUTION, RAW_COLUMNS, RAW_SCHEMA, RUN_COLUMN
-from facstar.session import fresh_dir, maybe_broadcast
+from facstar.session import bounded_broadcast, fresh_dir
 from facstar.sources.csv import read_csv, write_csv
 from facstar.sources.warehouse import WarehouseStore, fingerprint
 
@@ -134,8 +134,7 @@ class SnapshotTable:
             self.replace(latest_per_code(incoming))
             return self.read()
         stored = self.read()
-        codes = incoming.select("facility_code").distinct()
-        codes = maybe_broadcast(codes, codes.count())
+        codes = bounded_broadcast(incoming.select("facility_code").distinct())
         untouched = stored.join(codes, "facility_code", "left_anti")
         touched = latest_per_code(
             stored.join(codes, "facility_code", "left_semi").unionByName(incoming)

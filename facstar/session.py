@@ -6,11 +6,14 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows a dimension-like side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest measured size, in bytes, of a join side that is broadcast to every executor.
+BROADCAST_BYTE_LIMIT = 256 * 2**20
+# Inputs with fewer partitions than this may be dealt anew to use all cores.
+SPREAD_PARTITIONS = 64
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,28 +52,34 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` only when its counted size is within `limit` rows.
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row takes: 16 bytes a value, and its text."""
+    text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return sum(text, F.lit(16 * len(df.columns)))
+
+
+def maybe_broadcast(df: DataFrame, size: int, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast `df` only when its measured size is within `limit` bytes.
 
     Beyond the limit the join falls back to a shuffle join, where adaptive execution splits
     skewed partitions.
     """
-    return F.broadcast(df) if rows <= limit else df
+    return F.broadcast(df) if size <= limit else df
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Count a small reference table and broadcast it if the count is within `limit`."""
-    return maybe_broadcast(df, df.count(), limit)
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Measure a reference table and broadcast it if it is within `limit` bytes."""
+    return maybe_broadcast(df, df.agg(F.sum(row_bytes(df))).first()[0] or 0, limit)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core.
+    """Give a small input at least one partition per core, up to SPREAD_PARTITIONS.
 
     A few-megabyte file is read as one partition, which would run cleaning and the
-    fan-out of the explodes in a single task. Large inputs already have many splits and are
-    returned unchanged, so this adds no shuffle at scale.
+    fan-out of the explodes in a single task. Inputs of that many partitions or more are returned
+    unchanged on any cluster, so no large table is shuffled.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
