@@ -6,8 +6,10 @@ Each distinct text gets a signature of darts (see `facstar.llm.darts`), cut into
 an equal band are candidates.
 
 A band shared by many texts would make a pair of every two of them. Instead each of its texts is
-compared with two others: the one that shares most bands with anyone, which is the text most copies
-derive from, and one chosen by hash, another one for each band. Every comparison is exact.
+first compared with two others: the one that shares most bands with anyone, which is the text most
+copies derive from, and one chosen by hash, another one for each band. That connects most groups.
+Texts that share a band but are in different groups then are compared as `facstar.llm.crowds`
+selects them, which leaves no similar pair apart. Every comparison is exact.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facstar.llm.batches import text_chunks
+from facstar.llm.crowds import pairs_between_classes
 from facstar.llm.darts import dart_signatures
 from facstar.llm.words import Words, find_words, mix, window_hashes
 from facstar.operators.graph import connected_components
@@ -58,7 +61,7 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, a digest of the text's words, and a hash for each band of its signature."""
+    """doc_id, a digest of the text's words, its number of shingles, and a hash for each band of its signature."""
     for batch, texts in text_chunks(batches):
         words = find_words(texts)
         hashes, _, offsets = shingles(words)
@@ -72,11 +75,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(filled)), pa.array(digests, pa.binary()),
+             pa.array(np.diff(offsets)[filled], pa.int64()),
              pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))],
-            ["doc_id", "text_key", "bands"],
+            ["doc_id", "text_key", "n_shingles", "bands"],
         )
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """doc_id and the distinct shingles of its text."""
+    for batch, texts in text_chunks(batches):
+        hashes, _, offsets = shingles(find_words(texts))
+        sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "shingles"])
+
+
 def similarities(left: list[str], right: list[str]) -> np.ndarray:
     """Jaccard similarity of the shingle sets of each pair of texts."""
     a, _, a_at = shingles(find_words(left))
@@ -96,11 +108,15 @@ def _similarity_of_pairs(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(np.concatenate(parts) if parts else [])
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (left, right) of texts to compare, from texts (doc_id, bands)."""
-    members = texts.select("doc_id", F.explode("bands").alias("band"))
+def _shared_bands(texts: DataFrame) -> DataFrame:
+    """(band, doc_id, n_shingles, texts) for every band that several of `texts` (doc_id, n_shingles, bands) have."""
+    members = texts.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    crowded = checkpoint(members.join(shared, "band"))
+    return members.join(shared, "band")
+
+
+def _first_pairs(crowded: DataFrame) -> DataFrame:
+    """Pairs (left, right) of each text with two others of each band, from `_shared_bands`."""
     company = crowded.groupBy("doc_id").agg(F.sum("texts").alias("company"))
     centres = crowded.join(company, "doc_id").groupBy("band").agg(
         F.max(F.struct("company", (-F.col("doc_id")).alias("other"))).alias("central"),
@@ -112,6 +128,22 @@ def _candidates(texts: DataFrame) -> DataFrame:
     ).select(F.least("doc_id", "partner").alias("left"), F.greatest("doc_id", "partner").alias("right")).distinct()
 
 
+def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (left, right) whose texts are similar, as edges (src, dst)."""
+    left = docs.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
+    right = docs.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
+    similarity = F.pandas_udf(_similarity_of_pairs, "double")
+    return pairs.join(left, "left").join(right, "right").where(
+        similarity("left_text", "right_text") >= SIMILARITY
+    ).select(F.col("left").alias("src"), F.col("right").alias("dst"))
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    """(doc_id, class_id) of every document with a link."""
+    linked = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
+    return connected_components(linked, links).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """The class of every row of `docs` (doc_id, text): the smallest doc_id of its group.
 
@@ -121,26 +153,29 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = docs.where("doc_id is not null")
-    sketched = checkpoint(known.mapInArrow(_sketch, "doc_id long, text_key binary, bands array<long>"))
-    texts = sketched.groupBy("text_key").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    sketched = checkpoint(known.mapInArrow(_sketch, "doc_id long, text_key binary, n_shingles long, bands array<long>"))
+    texts = sketched.groupBy("text_key").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
     texts = checkpoint(texts.select("text_key", "first.*"))
-    pairs = _candidates(texts.select("doc_id", "bands"))
-    left = known.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
-    right = known.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
-    similarity = F.pandas_udf(_similarity_of_pairs, "double")
-    links = pairs.join(left, "left").join(right, "right").where(
-        similarity("left_text", "right_text") >= SIMILARITY
-    ).select(F.col("left").alias("src"), F.col("right").alias("dst"))
+    crowded = checkpoint(_shared_bands(texts))
+    pairs = checkpoint(_first_pairs(crowded))
+    links = _links(pairs, known)
     # Copies of a text hang on the one document that stood for it.
     copies = sketched.join(texts.select("text_key", F.col("doc_id").alias("dst")), "text_key").select(
         F.col("doc_id").alias("src"), "dst"
     ).where("src != dst")
     links = checkpoint(links.unionByName(copies))
-    linked = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
-    classes = connected_components(linked, links)
-    return docs.select("doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("class_id")
-    )
+    classes = _classes(links)
+    class_id = F.coalesce("class_id", "doc_id").alias("class_id")
+    groups = crowded.join(classes, "doc_id", "left").select(
+        F.col("band").alias("group"), "doc_id", class_id, "n_shingles"
+    ).distinct()
+    rest = pairs_between_classes(groups, lambda ids: known.join(ids, "doc_id", "left_semi").mapInArrow(
+        _shingle_sets, "doc_id long, shingles array<long>"
+    ))
+    late = checkpoint(_links(rest.join(pairs, ["left", "right"], "left_anti"), known))
+    if not late.isEmpty():
+        classes = _classes(late.union(classes.where("doc_id != class_id")))
+    return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", class_id)
 
 
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from facstar.llm import licenses, revisits
+from facstar.llm import crowds, licenses, revisits
 from facstar.llm.darts import dart_signatures
 from facstar.llm.near_duplicates import keep_one_of_each_class, near_duplicate_classes, similarities
 from facstar.llm.words import mix
@@ -80,6 +80,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert dict(tuple(r) for r in near_duplicate_classes(docs).collect()) == dict(enumerate(want))
 
 
+@pytest.mark.parametrize("task_texts", [crowds.TASK_TEXTS, 0])
+def test_near_duplicates_inside_a_family_of_templated_texts(spark, task_texts, monkeypatch):
+    """Made-up pages: a long common part and an own end, which a few pairs share in part."""
+    common = [f"c{i}" for i in range(200)]
+    ends = [[f"e{i}x{k}" for k in range(28)] for i in range(300)]
+    for i in range(0, 80, 2):
+        ends[i + 1][:6] = ends[i][:6]
+    texts = [" ".join(common + end) for end in ends]
+    monkeypatch.setattr(crowds, "TASK_TEXTS", task_texts)
+    want = expected_classes(texts)
+    assert len(set(want)) == 260
+    docs = spark.createDataFrame(document_rows(list(enumerate(texts))), DOC_SCHEMA)
+    assert dict(tuple(r) for r in near_duplicate_classes(docs).collect()) == dict(enumerate(want))
+
+
 def test_near_duplicates_of_odd_documents(odd_docs, no_docs):
     got = sorted((str(r["doc_id"]), r["class_id"]) for r in near_duplicate_classes(odd_docs).collect())
     same = {5, 6, 7, 9, 12}  # 9 repeats the text of 5, so it has nearly the same shingles
