@@ -37,8 +37,13 @@ TEMPLATES = (
 
 SIMILARITY = 0.7
 
-# A notice holds at least one template word that no more than this share of all files has.
-RARE_SHARE = 0.1
+# Template words that say little about licences. A notice holds at least one other template word.
+COMMON_WORDS = frozenset(
+    "a above and any are as associated at be by can charge code conditions copy date deal definitions documentation each "
+    "either entity february files following for form free general http in inc individual is it january june later legal "
+    "means met modify november obtaining of option or org person program provided published public released source subject "
+    "software terms that the this to under use version with without work www you your".split()
+)
 
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 
@@ -63,8 +68,8 @@ class TemplateIndex:
             vector, norm = self._vector(text)
             for word, value in vector.items():
                 self.by_word.setdefault(word, []).append((number, value / norm))
-        rare = [w for w in self.idf if files_with.get(w, 0) <= max(1, RARE_SHARE * n_files)]
-        self.rare = re.compile("|".join(rf"\b{re.escape(w)}\b" for w in sorted(rare)) or "(?!)", re.IGNORECASE)
+        telling = {w for w in self.idf if w not in COMMON_WORDS and not w.replace(".", "").isdigit()} or set(self.idf)
+        self.telling = re.compile("|".join(rf"\b{re.escape(w)}\b" for w in sorted(telling)) or "(?!)", re.IGNORECASE)
 
     def _vector(self, text: str) -> tuple[dict[str, float], float]:
         counts = Counter(words_of(text))
@@ -85,7 +90,7 @@ class TemplateIndex:
 
     def scan(self, text: str, whole: bool) -> tuple[float, str | None]:
         """Best template over all lines that can be a notice, and over the whole text if asked."""
-        found = {m.start() for m in self.rare.finditer(text)}
+        found = {m.start() for m in self.telling.finditer(text)}
         lines = {(text.rfind("\n", 0, at) + 1, text.find("\n", at)) for at in found}
         passages = [text[a:b if b >= 0 else len(text)] for a, b in lines] + [text] * whole
         return max((self.best(p) for p in passages), key=lambda x: (x[0], x[1] or ""), default=(0.0, None))

@@ -179,6 +179,14 @@ def test_licenses_of_files(spark):
     assert licenses.scan_licenses(files.limit(0)).collect() == []
 
 
+def test_a_notice_that_most_files_carry_is_found(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    rows = [(i, "r", f"{i}.py", f"# {notice}\nx = {i}" if i % 3 else f"x = {i}") for i in range(60)]
+    files = spark.createDataFrame(rows, "doc_id long, repo string, path string, text string")
+    got = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(files).collect()}
+    assert got == {i: "Apache-2.0" if i % 3 else None for i in range(60)}
+
+
 @pytest.mark.parametrize("docs", ["odd_docs", "no_docs"])
 def test_pipeline_stages_keep_the_columns(spark, docs, request, data_dir):
     import corpus_pipeline
