@@ -2,7 +2,8 @@
 
 Notices in a file's text, and whole licence files, are compared with known templates by the cosine
 of their TF-IDF vectors. Vectors are sparse: only words of the templates have a place in them, and
-a text's other words count as one equally rare word each. A file without a notice of its own takes
+a text's other words count as one equally rare word each. Notices are looked for line by line and,
+since many are wrapped over lines, in every stretch of words as long as a template. A file without a notice of its own takes
 the licence file of its nearest directory.
 """
 
@@ -13,13 +14,27 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facstar.session import checkpoint
 
-# Usual notices by SPDX identifier.
+
+def _gnu_header(name: str, version: str) -> str:
+    return (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+        f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+        "any later version."
+    )
+
+
+def _gnu_title(name: str, version: str, date: str) -> str:
+    return f"GNU {name} Version {version}, {date} Copyright (C) Free Software Foundation, Inc."
+
+
+# Usual notices, headers of source files and openings of licence texts, by SPDX identifier.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
@@ -33,6 +48,19 @@ TEMPLATES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("GPL-2.0", _gnu_header("General Public License", "2")),
+    ("GPL-3.0", _gnu_header("General Public License", "3")),
+    ("LGPL-2.1", _gnu_header("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _gnu_header("Lesser General Public License", "3")),
+    ("AGPL-3.0", _gnu_header("Affero General Public License", "3")),
+    ("GPL-2.0", _gnu_title("General Public License", "2", "June 1991")),
+    ("GPL-3.0", _gnu_title("General Public License", "3", "29 June 2007")),
+    ("LGPL-2.1", _gnu_title("Lesser General Public License", "2.1", "February 1999")),
+    ("LGPL-3.0", _gnu_title("Lesser General Public License", "3", "29 June 2007")),
+    ("AGPL-3.0", _gnu_title("Affero General Public License", "3", "19 November 2007")),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ "
+                   "Terms and conditions for use, reproduction, and distribution"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity"),
 )
 
 SIMILARITY = 0.7
@@ -70,6 +98,14 @@ class TemplateIndex:
                 self.by_word.setdefault(word, []).append((number, value / norm))
         telling = {w for w in self.idf if w not in COMMON_WORDS and not w.replace(".", "").isdigit()} or set(self.idf)
         self.telling = re.compile("|".join(rf"\b{re.escape(w)}\b" for w in sorted(telling)) or "(?!)", re.IGNORECASE)
+        # Each template's weight of every known word, by the word's number; the last is for all others.
+        self.numbers = {w: i for i, w in enumerate(self.idf)}
+        self.lengths = [len(words_of(text)) for _, text in templates]
+        self.weights = np.zeros((len(templates), len(self.idf) + 1))
+        for word, places in self.by_word.items():
+            for number, weight in places:
+                self.weights[number, self.numbers[word]] = weight * self.idf[word]
+        self.squares = np.array([*self.idf.values(), self.unseen]) ** 2
 
     def _vector(self, text: str) -> tuple[dict[str, float], float]:
         counts = Counter(words_of(text))
@@ -88,11 +124,29 @@ class TemplateIndex:
         number = max(scores, key=lambda i: (scores[i], -i))
         return min(1.0, scores[number]), self.names[number]
 
+    def stretches(self, text: str) -> set[str]:
+        """The stretches of words that can be a notice, whatever lines they are on."""
+        words = words_of(text)
+        known = np.array([self.numbers.get(w, len(self.numbers)) for w in words], dtype=np.int64)
+        squares = np.concatenate([[0], np.cumsum(self.squares[known])])
+        found = set()
+        for length, weights in zip(self.lengths, self.weights):
+            size = min(length, len(words))
+            if size:
+                # A word that occurs twice makes a vector longer than this, so no cosine is above it.
+                products = np.concatenate([[0], np.cumsum(weights[known])])
+                most = (products[size:] - products[:-size]) / np.sqrt(squares[size:] - squares[:-size])
+                places = np.flatnonzero(most >= SIMILARITY - 1e-6)
+                found.update(" ".join(words[i:i + size]) for i in places.tolist())
+        return found
+
     def scan(self, text: str, whole: bool) -> tuple[float, str | None]:
-        """Best template over all lines that can be a notice, and over the whole text if asked."""
+        """Best template over all lines and stretches that can be a notice, and over the whole text if asked."""
         found = {m.start() for m in self.telling.finditer(text)}
         lines = {(text.rfind("\n", 0, at) + 1, text.find("\n", at)) for at in found}
         passages = [text[a:b if b >= 0 else len(text)] for a, b in lines] + [text] * whole
+        if found:
+            passages += self.stretches(text)
         return max((self.best(p) for p in passages), key=lambda x: (x[0], x[1] or ""), default=(0.0, None))
 
 

@@ -187,6 +187,31 @@ def test_a_notice_that_most_files_carry_is_found(spark):
     assert got == {i: "Apache-2.0" if i % 3 else None for i in range(60)}
 
 
+GNU_HEADER = """/* Copyright (C) 2020 A. Writer (made up for the test)
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{ return 0; }}
+"""
+
+
+def test_notices_over_several_lines(spark):
+    title = "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.\n"
+    rows = [
+        (1, "a.c", GNU_HEADER.format("General Public License", "3"), "GPL-3.0"),
+        (2, "b.c", GNU_HEADER.format("General Public License", "2"), "GPL-2.0"),
+        (3, "c.c", GNU_HEADER.format("Lesser General Public License", "3"), "LGPL-3.0"),
+        (4, "lib/COPYING", title + "the terms of this text go on\n" * 500, "GPL-3.0"), (5, "lib/d.c", "int x;", "GPL-3.0"),
+        (6, "e.c", "int y;", None),
+    ]
+    files = spark.createDataFrame([(i, "r", p, t) for i, p, t, _ in rows], "doc_id long, repo string, path string, text string")
+    got = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(files).collect()}
+    assert got == {i: x for i, _, _, x in rows}
+
+
 @pytest.mark.parametrize("docs", ["odd_docs", "no_docs"])
 def test_pipeline_stages_keep_the_columns(spark, docs, request, data_dir):
     import corpus_pipeline
