@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from facstar.llm import (
-    contamination, encoding, language, near_duplicates, packing, quality, token_counts, token_planes, url_rules,
+    contamination, encoding, factors, language, near_duplicates, packing, quality, token_counts, token_planes,
+    url_rules,
 )
 from facstar.session import fresh_dir
 from facstar.sources.tables import table_path
@@ -78,3 +79,8 @@ def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which pages the URL rules allow or block."""
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, source_dir, "pages"), rules)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document earlier documents already hold, and a digest of what is left."""
+    return factors.repetition_report(read_table(spark, source_dir, "documents"))
