@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from facstar.llm import (
-    contamination, encoding, factors, language, near_duplicates, packing, quality, token_counts, token_planes,
-    url_rules,
+    alignment, contamination, encoding, factors, language, near_duplicates, packing, quality, token_counts,
+    token_planes, url_rules,
 )
 from facstar.session import fresh_dir
 from facstar.sources.tables import table_path
@@ -84,3 +84,11 @@ def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document earlier documents already hold, and a digest of what is left."""
     return factors.repetition_report(read_table(spark, source_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    documents = read_table(spark, source_dir, "documents")
+    return alignment.align_tokens(documents, tokenizer("byte_bpe_50k.json"), model)[0]

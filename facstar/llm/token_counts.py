@@ -108,7 +108,7 @@ def split_marks(symbols: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The printable characters by which byte-level vocabularies write bytes."""
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
     others = [b for b in range(256) if b not in plain]
@@ -140,7 +140,7 @@ class TokenCounter:
         pairs = [m if isinstance(m, list) else m.split(" ") for m in merges]
         self._rank = {(vocab[a], vocab[b]): r for r, (a, b) in enumerate(pairs)}
         made = {vocab[a + b]: (vocab[a], vocab[b], r) for r, (a, b) in enumerate(pairs)}
-        alphabet = _byte_alphabet()
+        alphabet = byte_alphabet()
         self._child: dict[int, int] = {}  # trie of the vocabulary: node * 256 + byte -> node
         self._token: list[int | None] = [None]
         self._inner = {0}
