@@ -2,7 +2,11 @@
 
 Filters of several widths slide over fixed-length windows of a text's UTF-8 bytes; each filter's
 strongest response in a window goes into a softmax over the languages. The network is trained in
-numpy on a bounded sample of labelled documents and then applied to every window of every text.
+numpy on a bounded sample of labelled texts and then applied to every window of every text.
+
+Beside the languages it learns one more class from invented texts: random letters of random
+alphabets. It takes what no language explains, so that a text in an unlearned language need not pass
+for the learned one that is least unlike it.
 """
 
 from __future__ import annotations
@@ -22,11 +26,11 @@ WINDOW_BYTES = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 
-# The training sample: this many documents per language from each of `SAMPLE_PARTS` parts of the
-# corpus, and this many characters of each.
+# The training sample: whole texts are cut into stretches of this many characters, and each of
+# `SAMPLE_PARTS` parts of them gives this many per language.
+STRETCH_CHARS = 512
 SAMPLE_PARTS = 64
 SAMPLE_PER_PART = 8
-SAMPLE_CHARS = 512
 
 UNKNOWN = "und"
 
@@ -125,40 +129,56 @@ def _gradients(network: ByteNetwork, windows: np.ndarray, labels: np.ndarray) ->
     return out
 
 
+def invented_texts(n: int) -> list[str]:
+    """Words of random letters, half of them of a to z and half of any one alphabet."""
+    rng = np.random.default_rng(1)
+    latin = [chr(c) for c in range(ord("a"), ord("z") + 1)]
+    alphabets = [[chr(c) for c in range(first, first + 128) if chr(c).isalpha()] for first in range(0x180, 0xD780, 128)]
+    alphabets = [a for a in alphabets if len(a) > 20]
+    out = []
+    for i in range(n):
+        letters = latin if i % 2 else alphabets[rng.integers(len(alphabets))]
+        sizes = rng.integers(1, 12, STRETCH_CHARS // 6)
+        out.append(" ".join("".join(rng.choice(letters, size)) for size in sizes))
+    return out
+
+
 def learn_languages(labelled: DataFrame) -> ByteNetwork:
-    """Train on a bounded sample of `labelled` (doc_id, text, lang).
+    """Train on a bounded sample of `labelled` (doc_id, text, lang) and on invented texts.
 
-    Every language gives at most SAMPLE_PARTS * SAMPLE_PER_PART documents, chosen by a hash of
-    their id, and SAMPLE_CHARS characters of each. Rows without a text or a language are left out.
+    The sample's rows are stretches of STRETCH_CHARS characters from anywhere in the texts, at most
+    SAMPLE_PARTS * SAMPLE_PER_PART per language, chosen by a hash. Rows without a text or a language
+    are left out.
     """
-    key = F.xxhash64("doc_id")
-    room = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))
+    stretches = F.regexp_extract_all("text", F.lit("(?s).{1,%d}" % STRETCH_CHARS), F.lit(0))
     sample = labelled.where("text is not null and lang is not null and text != ''").select(
-        "lang", key.alias("key"), F.pmod(key, F.lit(SAMPLE_PARTS)).alias("part"),
-        F.substring(F.col("text"), (F.pmod(F.xxhash64(key), room) + 1).cast("int"), F.lit(SAMPLE_CHARS)).alias("text"),
-    )
-    rank = F.row_number().over(Window.partitionBy("lang", "part").orderBy("key", "text"))
+        "doc_id", "lang", F.posexplode(stretches).alias("place", "text")
+    ).select("lang", "text", F.xxhash64("doc_id", "place").alias("key"))
+    rank = F.row_number().over(Window.partitionBy("lang", F.pmod("key", F.lit(SAMPLE_PARTS))).orderBy("key", "text"))
     rows = sample.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_PART).select("lang", "text", "key").collect()
     rows.sort(key=lambda r: (r["key"], r["text"]))
-    return train([r["text"] for r in rows], [r["lang"] for r in rows])
+    languages = [r["lang"] for r in rows]
+    invented = invented_texts(len(rows) // max(1, len(set(languages))))
+    return train([r["text"] for r in rows] + invented, languages + [UNKNOWN] * len(invented))
 
 
 def with_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """Add column `language` (lang, score) to `docs` (text, any other columns).
+    """Add column `language` (lang, score, unlike) to `docs` (text, any other columns).
 
     The language is the one with the highest mean probability over all windows of the whole text,
-    the score that probability. Null texts and texts without a letter get `und` and 0, and so does
-    every text if the network has learned no language. A column of that name is replaced.
+    the score its share among the languages, and `unlike` the probability that the text is in none
+    of them. Null texts and texts without a letter get `und`, 0 and 1, and so does every text if the
+    network has learned no language. A column of that name is replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(network)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, unlike double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield predict_languages(sent.value, texts.fillna("").tolist())
 
-    if not network.languages:
-        found = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    if not set(network.languages) - {UNKNOWN}:
+        found = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(1.0).alias("unlike"))
         return docs.withColumn("language", found)
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     return docs.withColumn("language", predict(lettered))
@@ -179,11 +199,14 @@ def predict_languages(network: ByteNetwork, texts: list[str]) -> pd.DataFrame:
             found = network.probabilities(windows[i:i + 1024]) * shares[i:i + 1024, None]
             np.add.at(means, start + owners[i:i + 1024], found)
         start = end
-    best = means.argmax(axis=1)
+    learned = np.array([x != UNKNOWN for x in network.languages])
+    unlike = means[:, ~learned].sum(axis=1)
+    means = means[:, learned] / np.maximum(means[:, learned].sum(axis=1), 1e-12)[:, None]
     known = np.array([bool(t) for t in texts], dtype=bool)
     return pd.DataFrame({
-        "lang": np.where(known, np.array(network.languages, dtype=object)[best], UNKNOWN),
+        "lang": np.where(known, np.array(network.languages, dtype=object)[learned][means.argmax(axis=1)], UNKNOWN),
         "score": np.where(known, np.clip(means.max(axis=1), 0, 1), 0.0),
+        "unlike": np.where(known, np.clip(unlike, 0, 1), 1.0),
     })
 
 
@@ -207,6 +230,10 @@ def language_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """The rows of `docs` with a recognised language, and the columns they came with."""
+    """The rows of `docs` in a language that the network has learned, and the columns they came with.
+
+    Null texts, texts without a letter and texts that are more likely in none of the languages go.
+    Repeated rows are judged alike.
+    """
     judged = with_language(docs.select(F.struct("*").alias("document"), "text"), network)
-    return judged.where(F.col("language.lang") != UNKNOWN).select("document.*")
+    return judged.where((F.col("language.lang") != UNKNOWN) & (F.col("language.unlike") < 0.5)).select("document.*")

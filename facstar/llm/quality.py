@@ -42,6 +42,9 @@ THRESHOLDS = (
     Threshold("duplicate_lines", "n_dup_lines / n_lines", most=0.5),
 )
 
+# Hash of the three words from word i on; different words with the same hash are still told apart.
+WINDOW_HASH = "xxhash64(quality_words[i], quality_words[i + 1], quality_words[i + 2])"
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -63,7 +66,6 @@ def with_measures(docs: DataFrame) -> DataFrame:
             F.split(text, "\n"), lambda line: F.translate(line, WHITE_SPACE, "") != ""
         ),
     })
-    # Window hashes share 64 bits with the window's place: the low bits, as many as places need.
     sized = split.withColumns({
         "n_words": F.size("quality_words").cast("long"),
         "n_lines": F.size("quality_lines").cast("long"),
@@ -71,20 +73,19 @@ def with_measures(docs: DataFrame) -> DataFrame:
         "n_stop_words": F.size(
             F.array_intersect("quality_words", F.array(*map(F.lit, STOP_WORDS)))
         ).cast("long"),
-        "quality_places": F.expr("shiftleft(1L, int(ceil(log2(size(quality_words) + 1)))) - 1"),
     })
-    windows = sized.withColumn("quality_windows", F.expr("""
-        sort_array(if(n_words < 3, array(), transform(sequence(0L, n_words - 3), i ->
-            (xxhash64(quality_words[int(i)], quality_words[int(i) + 1], quality_words[int(i) + 2])
-             & ~quality_places) | i)))
+    # Sorted by hash, and by the words themselves only where hashes are equal.
+    windows = sized.withColumn("quality_windows", F.expr(f"""
+        sort_array(if(n_words < 3, array(), transform(sequence(0, int(n_words) - 3), i -> named_struct(
+            'hash', {WINDOW_HASH}, 'a', quality_words[i], 'b', quality_words[i + 1], 'c', quality_words[i + 2], 'place', bigint(i)))))
     """))
-    repeats = windows.withColumn("quality_repeats", F.expr("""
+    same = "x.hash = {0}.hash and x.a = {0}.a and x.b = {0}.b and x.c = {0}.c"
+    repeats = windows.withColumn("quality_repeats", F.expr(f"""
         sort_array(transform(
             filter(quality_windows, (x, i) ->
-                (i > 0 and ((x ^ quality_windows[i - 1]) & ~quality_places) = 0)
-                or (i < size(quality_windows) - 1
-                    and ((x ^ quality_windows[i + 1]) & ~quality_places) = 0)),
-            x -> x & quality_places))
+                (i > 0 and {same.format("quality_windows[i - 1]")})
+                or (i < size(quality_windows) - 1 and {same.format("quality_windows[i + 1]")})),
+            x -> x.place))
     """))
     covered = F.expr("""
         aggregate(quality_repeats, named_struct('words', 0L, 'next', 0L),
@@ -95,7 +96,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
     # every word. It doesn't do so where a column depends on the partition, as this one seems to.
     held = F.when(F.spark_partition_id() >= 0, covered)
     return repeats.withColumn("n_repeat_words", held).drop(
-        "quality_words", "quality_lines", "quality_places", "quality_windows", "quality_repeats"
+        "quality_words", "quality_lines", "quality_windows", "quality_repeats"
     )
 
 

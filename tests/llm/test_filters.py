@@ -125,14 +125,17 @@ def test_language_of_odd_documents(spark, odd_docs, no_docs):
         "doc_id long, text string, lang string",
     )
     network = language.learn_languages(labelled)
-    assert network.languages == ["de", "en"]
+    assert network.languages == ["de", "en", language.UNKNOWN]
     found = [(r["text"], r["language"]["lang"]) for r in language.with_language(odd_docs, network).collect()]
     assert len(found) == len(ODD_TEXTS)
     for text, lang in found:
         assert (lang == "und") == (not re.search(r"[^\W\d_]", text or ""))
     assert dict(found)[PROSE] == "en"
     kept = language.keep_known_languages(odd_docs, network)
-    assert kept.columns == odd_docs.columns and kept.count() == sum(x != "und" for _, x in found)
+    # One letter 50,000 times and a mix of scripts are in no language, though they have letters.
+    in_none = {t for t, _ in found if t and (t.startswith("aaa") or "漢字" in t)}
+    assert len(in_none) == 2 and kept.columns == odd_docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == sorted(t for t, x in found if x != "und" and t not in in_none)
     assert {r["lang_pred"] for r in language.language_report(odd_docs.withColumn("lang", odd_docs["lang"].substr(9, 0))).collect()} >= {"und"}
     assert language.language_report(no_docs).collect() == []
 
@@ -173,3 +176,24 @@ def test_url_rules_run_without_python(spark):
     pages = spark.range(5).selectExpr("id page_id", "'http://a.com/' url")
     rules = spark.sql("select 'com' host, '/' path, 'block' verdict")
     assert "Python" not in judge_urls(pages, rules)._jdf.queryExecution().toString()
+
+
+def test_equal_hashes_of_different_windows_are_no_repeats(odd_docs, sample_docs, monkeypatch):
+    docs = sample_docs.select("doc_id", "text").where("length(text) < 3000").union(odd_docs.where("length(text) < 3000").select("doc_id", "text"))
+    want = sorted(map(str, quality.quality_report(docs).collect()))
+    monkeypatch.setattr(quality, "WINDOW_HASH", "length(quality_words[i]) % 2")
+    assert sorted(map(str, quality.quality_report(docs).collect())) == want
+
+
+def test_texts_in_no_learned_language_are_dropped(spark, sample_docs):
+    network = language.learn_from_documents(sample_docs)
+    # Opening words of the Universal Declaration of Human Rights, and random letters.
+    foreign = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. " * 4,
+        "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。" * 4,
+        language.invented_texts(2)[1], None, "", "123 !",
+    ]
+    rows = spark.createDataFrame(list(enumerate(foreign)), "doc_id long, text string")
+    assert language.keep_known_languages(rows, network).count() == 0
+    labelled = sample_docs.where("lang is not null and length(text) > 100")
+    assert language.keep_known_languages(labelled, network).count() >= 0.99 * labelled.count()

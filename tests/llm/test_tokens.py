@@ -30,7 +30,7 @@ def test_word_encoder_gives_the_tokenizers_ids(tokenizer_json):
     content = tokenizer_json("word_bpe_49k.json")
     encoder, texts = WordEncoder(content, cache_words=500), random_texts(3000)
     want = expected_ids(Tokenizer.from_str(content), texts)
-    for start in range(0, 3000, 1000):  # the cache starts anew between batches
+    for start in range(0, 3000, 1000):  # the cache forgets words between batches
         ids, lengths = encoder.encode(texts[start:start + 1000])
         got = [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])]
         assert got == want[start:start + 1000]
