@@ -157,9 +157,10 @@ def learn_languages(labelled: DataFrame) -> ByteNetwork:
     rank = F.row_number().over(Window.partitionBy("lang", F.pmod("key", F.lit(SAMPLE_PARTS))).orderBy("key", "text"))
     rows = sample.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_PART).select("lang", "text", "key").collect()
     rows.sort(key=lambda r: (r["key"], r["text"]))
-    languages = [r["lang"] for r in rows]
+    texts, languages = [r["text"] for r in rows], [r["lang"] for r in rows]
     invented = invented_texts(len(rows) // max(1, len(set(languages))))
-    return train([r["text"] for r in rows] + invented, languages + [UNKNOWN] * len(invented))
+    capitals = [t.upper() for t in texts[::8]]  # whole texts in capitals are rare, but no other language
+    return train(texts + capitals + invented, languages + languages[::8] + [UNKNOWN] * len(invented))
 
 
 def with_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:

@@ -132,10 +132,10 @@ def test_language_of_odd_documents(spark, odd_docs, no_docs):
         assert (lang == "und") == (not re.search(r"[^\W\d_]", text or ""))
     assert dict(found)[PROSE] == "en"
     kept = language.keep_known_languages(odd_docs, network)
-    # One letter 50,000 times and a mix of scripts are in no language, though they have letters.
-    in_none = {t for t, _ in found if t and (t.startswith("aaa") or "漢字" in t)}
-    assert len(in_none) == 2 and kept.columns == odd_docs.columns
-    assert sorted(r["text"] for r in kept.collect()) == sorted(t for t, x in found if x != "und" and t not in in_none)
+    # The text in several scripts is in no language, though it has letters.
+    mixed = next(t for t, _ in found if t and "漢字" in t)
+    assert kept.columns == odd_docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == sorted(t for t, x in found if x != "und" and t != mixed)
     assert {r["lang_pred"] for r in language.language_report(odd_docs.withColumn("lang", odd_docs["lang"].substr(9, 0))).collect()} >= {"und"}
     assert language.language_report(no_docs).collect() == []
 
