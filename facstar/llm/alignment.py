@@ -13,6 +13,7 @@ for the whole corpus, and then the postings carry each pair's score back to its
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -30,13 +31,13 @@ from facstar.session import fresh_dir
 
 # Documents of a block, numbered in two bytes, and links after which a block ends early.
 BLOCK_DOCS = 1 << 16
-BLOCK_LINKS = 1 << 23
+BLOCK_LINKS = 1 << 21
 
 # A bitmap is a sorted list of document numbers, or, from this many on, one bit per document.
 DENSE_DOCS = BLOCK_DOCS // 16
 
 # Stretches of text whose tokens a process remembers; beyond it, those of the latest texts stay.
-CACHE_STRETCHES = 400_000
+CACHE_STRETCHES = 200_000
 
 # A pair of ids is one number: the first id, then the second in this many bits.
 ID_BITS = 24
@@ -53,6 +54,7 @@ class ByteLevel:
     """A tokenizer that writes bytes as characters of its own; special tokens' strings are plain text."""
 
     def __init__(self, tokenizer_json: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one core per Spark task
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -63,8 +65,10 @@ class ByteLevel:
         for content, number in vocabulary.items():
             self.pieces[number] = bytes(alphabet[c] for c in content)
 
-    def encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def encode(self, stretches: list[str]) -> list[int]:
+        # The library takes least time for texts of a few hundred characters.
+        texts = ["".join(stretches[i:i + 64]) for i in range(0, len(stretches), 64)]
+        return [x for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False) for x in e.ids]
 
 
 class Pieces:
@@ -82,8 +86,9 @@ class Pieces:
         if any(p.lstrip(b" ").count(b" ") for p in self.pieces):
             raise ValueError("pieces with a blank after other characters can't be aligned word by word")
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of `text`, which begins with a blank."""
+    def encode(self, stretches: list[str]) -> list[int]:
+        """Ids of the joined stretches, of which the first begins with a blank."""
+        text = "".join(stretches)
         return self._model.encode(text[1:]) if len(text) > 1 else [self._blank]
 
 
@@ -186,7 +191,7 @@ class Aligner:
 
     def _encode_bundle(self, stretches: list[str]) -> None:
         text = "".join(stretches)
-        ids = [np.array(t.encode(text), dtype=np.int64) for t in self._both]
+        ids = [np.array(t.encode(stretches), dtype=np.int64) for t in self._both]
         content = text.encode("utf-8", "replace")
         ends = np.cumsum([len(s.encode("utf-8", "replace")) for s in stretches])
         token_ends = [np.cumsum(size[own]) for size, own in zip(self._sizes, ids)]
@@ -214,9 +219,9 @@ class Aligner:
         self._groups += [";".join(written[i:j]) for i, j in zip(bounds, bounds[1:])]
         pairs, times, owners = _links(ids, cuts, sizes)
         per_group = sizes[0] * sizes[1]
-        counts = np.zeros((len(stretches), 5), dtype=np.int64)
-        for k, values in enumerate((sizes[0], sizes[1], np.ones(len(common), np.int64), per_group)):
-            np.add.at(counts[:, k], stretch_of, values)
+        firsts = np.array(bounds[:-1])
+        values = np.stack([*sizes, np.ones_like(per_group), per_group, np.zeros_like(per_group)], axis=1)
+        counts = np.add.reduceat(values, firsts, axis=0)
         self._parts.append((counts, pairs, times, np.bincount(stretch_of[owners], minlength=len(stretches))))
 
 
