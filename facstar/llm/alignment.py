@@ -36,7 +36,7 @@ BLOCK_LINKS = 1 << 21
 # A bitmap is a sorted list of document numbers, or, from this many on, one bit per document.
 DENSE_DOCS = BLOCK_DOCS // 16
 
-# Stretches of text whose tokens a process remembers; beyond it, those of the latest texts stay.
+# Stretches of text whose tokens a process remembers; beyond it, those that occurred once are forgotten.
 CACHE_STRETCHES = 200_000
 
 # A pair of ids is one number: the first id, then the second in this many bits.
@@ -129,16 +129,26 @@ class Aligner:
         self._groups: list[str] = []
         self._parts: list[tuple] = []  # counts, pairs, times, number of pairs of each batch of stretches
         self._joined: tuple | None = None
-        self._latest = np.zeros(0, dtype=np.int64)
+        self._seen = np.zeros(0, dtype=np.int64)
+
+    def _forget(self) -> None:
+        """Keep the stretches that occurred most often, at most half of what the cache holds."""
+        keep = np.flatnonzero(self._seen > 1)
+        if len(keep) > self._cache // 2:
+            keep = np.sort(np.argsort(-self._seen, kind="stable")[:self._cache // 2])
+        stretches, groups = list(self._codes), self._groups
+        counts, pairs, times, ends = self._tables()
+        places, lengths = _spread(ends, keep)
+        self._reset()
+        self._codes.update({stretches[k]: i for i, k in enumerate(keep.tolist())})
+        self._groups = [groups[k] for k in keep.tolist()]
+        self._parts = [(counts[keep], pairs[places], times[places], lengths)]
+        self._seen = np.zeros(len(keep), dtype=np.int64)
 
     def align(self, texts: list[str]) -> Aligned:
         """Align each text after a leading blank. Empty texts, and those that a tokenizer changes, have no tokens."""
         if len(self._codes) > self._cache:
-            known = list(self._codes)
-            latest = [known[c] for c in np.unique(self._latest).tolist()]
-            self._reset()
-            for stretch in latest:
-                self._codes[stretch]
+            self._forget()
         codes, sizes = array("q"), []
         for text in texts:
             if not text:
@@ -149,18 +159,19 @@ class Aligner:
                 own = [" " + w for w in text.split(" ")]
             codes.extend(map(self._codes.__getitem__, own))
             sizes.append(len(own))
-        codes = self._latest = np.array(codes, dtype=np.int64)
+        codes = np.array(codes, dtype=np.int64)
         new, self._codes.new = self._codes.new, []
         self._encode(new)
         counts, pairs, times, ends = self._tables()
+        seen = np.bincount(codes, minlength=len(self._codes))
+        seen[:len(self._seen)] += self._seen
+        self._seen = seen
         bounds = np.cumsum([0] + sizes)
         summed = np.vstack([np.zeros((1, 5), np.int64), np.cumsum(counts[codes], axis=0)])
         totals = summed[bounds[1:]] - summed[bounds[:-1]]
         good = (totals[:, 4] == 0) & (np.array(sizes) > 0)
         chosen = codes[np.repeat(good, sizes)]
-        lengths = ends[chosen + 1] - ends[chosen]
-        before = np.cumsum(lengths) - lengths
-        places = np.arange(lengths.sum()) + np.repeat(ends[chosen] - before, lengths)
+        places, lengths = _spread(ends, chosen)
         per_text = np.zeros(len(texts), dtype=np.int64)
         np.add.at(per_text, np.repeat(np.arange(len(texts)), sizes)[np.repeat(good, sizes)], lengths)
         groups = self._groups
@@ -225,6 +236,12 @@ class Aligner:
         self._parts.append((counts, pairs, times, np.bincount(stretch_of[owners], minlength=len(stretches))))
 
 
+def _spread(ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places ends[i] to ends[i + 1] of every chosen i, one after another, and how many each has."""
+    lengths = ends[chosen + 1] - ends[chosen]
+    return np.arange(lengths.sum()) + np.repeat(ends[chosen] - (np.cumsum(lengths) - lengths), lengths), lengths
+
+
 def _links(ids: list[np.ndarray], cuts: list[list[int]], sizes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Linked pairs group by group, how often each is linked there, and its group."""
     n = sizes[0] * sizes[1]
