@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,10 +67,13 @@ class LoadCheckError(RuntimeError):
 
 
 def load_star(
-    spark: SparkSession, cleaned: DataFrame, warehouse_dir: str, source: str = ""
+    spark: SparkSession, cleaned: DataFrame, warehouse_dir: str, source: str = "",
+    beside: Callable[[dict[str, int]], dict[str, DataFrame]] | None = None,
 ) -> tuple[str, dict[str, int]]:
     """Store the eight tables of one load, check them, and publish them together.
 
+    `beside` gives further tables to publish with them, from the stored row counts.
+
     The cleaned records are stored first, inside the load, with a record id, so the six
     dimensions and the keyed rows read them back with column pruning instead of re-cleaning
     the raw text, and large dimensions can be matched on narrow projections.
@@ -88,6 +92,8 @@ def load_star(
         star.release()
     stored = {t: store.read_uncommitted(load_id, t) for t in STORED_TABLES}
     counts = verify_load(stored)
+    for table, rows in (beside(counts) if beside else {}).items():
+        store.write(load_id, table, rows)
     store.commit(load_id, counts, source)
     return load_id, counts
 
