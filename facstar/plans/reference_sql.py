@@ -235,18 +235,6 @@ SELECT institution_key AS Facility_Key, min(facility_name) AS Facility_Name
 FROM keyed GROUP BY institution_key HAVING max(number_of_doctors) > 0
 """
 
-WEEKDAY_DOCTORS_BY_STATE_SQL = f"""
-WITH flat AS ({FIRST_NORMAL_FORM_FLATTEN_SQL}),
-places AS (
-  SELECT row({", ".join(INSTITUTION.natural_key)}) AS facility,
-         row({", ".join(LOCATION.natural_key)}) AS place, state, day, max(number_of_doctors) AS doctors
-  FROM flat GROUP BY ALL
-)
-SELECT state, day, count(DISTINCT facility) AS facilities,
-       CAST(coalesce(sum(doctors), 0) AS BIGINT) AS doctors
-FROM places GROUP BY state, day
-"""
-
 _ORDERED_ROW = ", ".join(f"{c} NULLS FIRST" for c in RAW_COLUMNS)
 
 LATEST_FACILITY_SNAPSHOT_SQL = f"""
@@ -262,6 +250,19 @@ def _facilities_sql() -> str:
     return f"WITH snap AS ({LATEST_FACILITY_SNAPSHOT_SQL}), fac AS ({cleaned_select('snap')})"
 
 
+WEEKDAY_DOCTORS_BY_STATE_SQL = f"""
+{_facilities_sql()},
+open_days AS (
+  SELECT facility_code, state, number_of_doctors,
+         unnest(CASE WHEN len(days_of_operation) = 0 THEN [NULL] ELSE list_distinct(days_of_operation) END) AS day
+  FROM fac
+)
+SELECT state, nullif(day, '') AS day, count(DISTINCT facility_code) AS facilities,
+       CAST(coalesce(sum(number_of_doctors) FILTER (WHERE number_of_doctors > 0), 0) AS BIGINT) AS doctors
+FROM open_days GROUP BY ALL
+"""
+
+
 def _state_key(x: str) -> str:
     return f"lower(trim({x}, {WS}))"
 

@@ -290,6 +290,26 @@ def staffing_drop_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# A facility counts once for each day it lists; counts below zero are unknown.
+WEEKDAY_DOCTORS_SQL = """
+WITH open_days AS (
+  SELECT DISTINCT facility_code, state, number_of_doctors, nullif(day, '') AS day
+  FROM {facilities} LATERAL VIEW OUTER explode(days_of_operation) AS day
+)
+SELECT state, day, count(*) AS facilities,
+       coalesce(sum(number_of_doctors) FILTER (WHERE number_of_doctors > 0), 0) AS doctors
+FROM open_days GROUP BY state, day
+"""
+
+
+def weekday_doctors_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open facilities and their doctors per state and weekday, each facility as last recorded.
+
+    Facilities that name no day are counted under a null day.
+    """
+    return spark.sql(WEEKDAY_DOCTORS_SQL, facilities=facilities(spark, source_dir))
+
+
 def facility_density_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facilities and beds per 0.1-degree cell of valid coordinates."""
     df = facilities(spark, source_dir)

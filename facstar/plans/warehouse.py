@@ -178,20 +178,6 @@ def warehouse_table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-# Facilities open on each weekday and the doctors they employ, per state. A facility's count is
-# repeated on every service row of the fact, so it is reduced to one per place and day first.
-WEEKDAY_DOCTORS_SQL = """
-WITH open_days AS (
-  SELECT Facility_Key, Loc_Key, DO_Key, max(Number_of_Doctors) AS doctors
-  FROM fact_personnel GROUP BY Facility_Key, Loc_Key, DO_Key
-)
-SELECT State AS state, Days AS day, count(DISTINCT Facility_Key) AS facilities,
-       coalesce(sum(doctors), 0) AS doctors
-FROM open_days JOIN dim_location USING (Loc_Key) JOIN dim_days_of_operation USING (DO_Key)
-GROUP BY State, Days
-"""
-
-
 def doctor_facilities_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each facility with a doctor, by key and name, read from the stored warehouse.
 
@@ -207,15 +193,6 @@ def doctor_facilities_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def weekday_doctors_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Open facilities and their doctors per state and weekday, in SQL over the model's views.
-
-    Facilities that name no day are counted under a null day.
-    """
-    register_views(model_tables(ensure_loaded(spark, source_dir)))
-    return spark.sql(WEEKDAY_DOCTORS_SQL)
-
-
 def conform_to_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model names and types of the seven stored tables, one row per column."""
     return model_columns(spark, model_tables(ensure_loaded(spark, source_dir)))
