@@ -27,17 +27,20 @@ SAME_PLACE_KM = 1.0
 REACH_KM = 25.0
 
 
-def _located(df: DataFrame) -> DataFrame:
-    """Rows with usable coordinates."""
-    return df.where(
+def located(df: DataFrame, keep_others: bool = False) -> DataFrame:
+    """Rows with usable coordinates; with `keep_others` also the rest, with null coordinates."""
+    usable = (
         F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)
         & ~((F.col("longitude") == 0) & (F.col("latitude") == 0))
     )
+    if keep_others:
+        return df.withColumns({c: F.when(usable, F.col(c)) for c in ("longitude", "latitude")})
+    return df.where(usable)
 
 
 def duplicate_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """(facility_code, master_code) of every code that shares its facility with another one."""
-    places = _located(facilities(spark, source_dir)).select("facility_code", "longitude", "latitude")
+    places = located(facilities(spark, source_dir)).select("facility_code", "longitude", "latitude")
     a, b = (places.select(*[F.col(c).alias(f"{c}_{x}") for c in places.columns]) for x in "ab")
     pairs = near_duplicate_facility_names(spark, source_dir).select(
         F.col("code_a").alias("facility_code_a"), F.col("code_b").alias("facility_code_b")
@@ -112,10 +115,14 @@ def doctors_within_reach(staffed: DataFrame, areas: DataFrame, reach_km: float =
     )
 
 
+def staffed_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current facilities with a doctor and usable coordinates."""
+    return located(facilities(spark, source_dir)).where("number_of_doctors > 0")
+
+
 def doctor_access_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many doctors the people of each area can reach, across area borders."""
-    staffed = _located(facilities(spark, source_dir)).where("number_of_doctors > 0")
-    return doctors_within_reach(staffed, read_gazetteer(spark, source_dir))
+    return doctors_within_reach(staffed_facilities(spark, source_dir), read_gazetteer(spark, source_dir))
 
 
 # What a facility is recognised by, each as one comparable text.

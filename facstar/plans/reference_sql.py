@@ -507,6 +507,60 @@ SELECT facility_code, previous_at, previous_doctors, scraped_at AS alert_at, doc
 FROM w WHERE doctors = 0 AND previous_doctors > 0
 """
 
+REGISTRY_CHANGE_FEED_SQL = f"WITH per_run AS ({_PER_RUN}) " + " UNION ALL ".join(
+    f"""SELECT facility_code, scraped_at, '{c}' AS field, old_value, new_value FROM (
+      SELECT facility_code, scraped_at, {c} AS new_value,
+             lag({c}) OVER (PARTITION BY facility_code ORDER BY scraped_at) AS old_value
+      FROM per_run
+    ) WHERE old_value IS DISTINCT FROM new_value"""
+    for c in RAW_COLUMNS
+)
+
+_KNOWN_STAFF = " UNION ALL ".join(
+    f"SELECT facility_code, scraped_at, '{c}' AS staff_column, {_lenient_int(c)} AS n FROM per_run" for c in STAFF_COLUMNS
+)
+
+STAFFING_TREND_BY_STATE_SQL = f"""
+{_facilities_sql()}, {_GAZ_STATES}, {_IN_STATES}, per_run AS ({_PER_RUN}),
+quarters AS (SELECT DISTINCT CAST(date_trunc('quarter', scraped_at) AS DATE) AS q FROM facility_records),
+known AS (SELECT * FROM ({_KNOWN_STAFF}) WHERE n >= 0),
+at_end AS (
+  SELECT facility_code, q, staff_column, arg_max(n, scraped_at) AS n
+  FROM known JOIN quarters ON CAST(date_trunc('quarter', scraped_at) AS DATE) <= q GROUP BY ALL
+),
+steps AS (SELECT *, lag(n) OVER (PARTITION BY facility_code, staff_column ORDER BY q) AS old FROM at_end),
+sums AS (
+  SELECT gaz_state, q, staff_column, sum(n) AS staff, sum(n) FILTER (WHERE old IS NULL) AS newly_known,
+         sum(n - old) FILTER (WHERE n > old) AS gained, sum(old - n) FILTER (WHERE n < old) AS lost
+  FROM steps JOIN fs USING (facility_code) GROUP BY ALL
+),
+listed AS (
+  SELECT gaz_state, q, staff_column FROM (SELECT DISTINCT gaz_state FROM fs), quarters,
+         (SELECT unnest([{", ".join(f"'{c}'" for c in STAFF_COLUMNS)}]) AS staff_column)
+)
+SELECT l.gaz_state AS state, l.q AS quarter_start, l.staff_column,
+       {", ".join(f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in ("staff", "newly_known", "gained", "lost"))}
+FROM listed AS l LEFT JOIN sums AS s
+  ON l.gaz_state IS NOT DISTINCT FROM s.gaz_state AND l.q = s.q AND l.staff_column = s.staff_column
+"""
+
+MISSPELT_AREA_REPAIR_SQL = f"""
+WITH r AS (SELECT *, {_fold_collapsed('state')} AS sk, {_fold_collapsed('lga')} AS lk FROM facility_records),
+g AS (SELECT DISTINCT lga_id, state, lga, {_fold_collapsed('state')} AS gs, {_fold_collapsed('lga')} AS gl FROM lga_gazetteer),
+near AS (
+  SELECT sk, lk, lga_id, state, lga, levenshtein(sk, gs) + levenshtein(lk, gl) AS edits
+  FROM (SELECT DISTINCT sk, lk FROM r), g
+),
+best AS (SELECT sk, lk, min(edits) AS edits FROM near GROUP BY ALL HAVING min(edits) <= 2),
+one AS (
+  SELECT sk, lk, edits, min(lga_id) AS lga_id, min(state) AS state, min(lga) AS lga
+  FROM near JOIN best USING (sk, lk, edits) GROUP BY ALL HAVING count(DISTINCT lga_id) = 1
+)
+SELECT r.facility_code, r.scraped_at, r.state, r.lga, one.lga_id, one.state AS matched_state,
+       one.lga AS matched_lga, CAST(one.edits AS INTEGER) AS edits
+FROM r LEFT JOIN one ON r.sk = one.sk AND r.lk = one.lk
+"""
+
 LATEST_PAGE_FETCH_SQL = """
 SELECT page_id, url, fetched_at, http_status, html FROM (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id) AS rn
@@ -757,4 +811,7 @@ REFERENCE_SQL: dict[str, str] = {
     "warehouse_table_scan": WAREHOUSE_TABLE_SCAN_SQL,
     "service_category_explode": SERVICE_CATEGORY_EXPLODE_SQL,
     "service_map_build": SERVICE_MAP_BUILD_SQL,
+    "registry_change_feed": REGISTRY_CHANGE_FEED_SQL,
+    "staffing_trend_by_state": STAFFING_TREND_BY_STATE_SQL,
+    "misspelt_area_repair": MISSPELT_AREA_REPAIR_SQL,
 }

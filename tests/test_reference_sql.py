@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from facstar.plans import maintenance, matching, pages, records, reports, warehouse
+from facstar.plans import areas, history, maintenance, matching, pages, records, reports, warehouse
 from facstar.plans.reference_sql import REFERENCE_SQL
 from tests.conftest import duckdb_rows, rows_of
 
 QUERIES = {
     name: getattr(module, name)
-    for module in (records, reports, warehouse, pages, matching, maintenance)
+    for module in (records, reports, warehouse, pages, matching, maintenance, history, areas)
     for name in dir(module)
     if name in REFERENCE_SQL
 }
