@@ -53,12 +53,27 @@ class WindowIndex:
             seen = np.zeros(1 << 20, dtype=bool)  # lets most windows of a document go at once
             seen[hashes[places] & np.uint64(len(seen) - 1)] = True
             self.by_length[length] = (hashes[places][order], places[order], owners[order], seen)
+        # Sets of items that share a window, each kept once, and the windows looked up so far.
+        self.item_sets: dict[frozenset, frozenset] = {}
+        self.known: dict[tuple[int, int], dict[bytes, frozenset]] = {}
+
+    def _windows(self, length: int, lo: int, hi: int) -> dict[bytes, frozenset]:
+        """Texts of the windows `lo` to `hi`, whose hashes are equal, and the items that hold each."""
+        if (length, lo) not in self.known:
+            _, places, owners, _ = self.by_length[length]
+            holders: dict[bytes, set] = {}
+            for place, owner in zip(places[lo:hi].tolist(), owners[lo:hi].tolist()):
+                holders.setdefault(self.words.text(place, length), set()).add(self.items[owner][0])
+            self.known[length, lo] = {
+                text: self.item_sets.setdefault(frozenset(ids), frozenset(ids)) for text, ids in holders.items()
+            }
+        return self.known[length, lo]
 
     def overlaps(self, texts: list[str]) -> list[dict]:
         """Per text: its number of words, the ranges of words in any window, and those items."""
         words = find_words(texts)
         found: list[tuple[list[tuple[int, int]], set]] = [([], set()) for _ in texts]
-        for length, (hashes, places, owners, seen) in self.by_length.items():
+        for length, (hashes, _, _, seen) in self.by_length.items():
             own = words.ngrams(length)
             near = np.flatnonzero(seen[own & np.uint64(len(seen) - 1)])
             left, right = np.searchsorted(hashes, own[near]), np.searchsorted(hashes, own[near], "right")
@@ -67,13 +82,12 @@ class WindowIndex:
             docs = np.searchsorted(words.offsets, near, "right") - 1
             whole = near + length <= words.offsets[docs + 1]
             for first, doc, lo, hi in zip(*(x[whole].tolist() for x in (near, docs, left, right))):
-                text = words.text(first, length)
-                same = [k for k in range(lo, hi) if self.words.text(places[k], length) == text]
-                if same:
+                holders = self._windows(length, lo, hi).get(words.text(first, length))
+                if holders:
                     found[doc][0].append((first, first + length))
-                    found[doc][1].update(self.items[owners[k]][0] for k in same)
+                    found[doc][1].add(holders)
         out = []
-        for i, (ranges, items) in enumerate(found):
+        for i, (ranges, item_sets) in enumerate(found):
             base = int(words.offsets[i])
             shift = int(words.text_starts[i])
             out.append({
@@ -83,7 +97,7 @@ class WindowIndex:
                      "end": int(words.ends[b - 1]) - shift}
                     for a, b in merge_ranges(ranges)
                 ],
-                "items": sorted(x for x in items if x is not None),
+                "items": sorted(x for x in frozenset().union(*item_sets) if x is not None),
             })
         return out
 
