@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from facstar.llm import (
     alignment, contamination, encoding, factors, language, near_duplicates, packing, quality, token_counts,
@@ -77,7 +78,9 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which pages the URL rules allow or block."""
-    rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
+    rules = spark.range(1).select(F.inline(F.array(*[
+        F.struct(*[F.lit(value).alias(name) for name, value in zip(("host", "path", "verdict"), rule)]) for rule in URL_RULES
+    ])))
     return url_rules.judge_urls(read_table(spark, source_dir, "pages"), rules)
 
 

@@ -1,7 +1,7 @@
 """Allow and block lists for URLs, by host and path.
 
-Each URL is expanded into the expressions a rule could have: every suffix of its host at a dot,
-followed by every prefix of its path that rules use. Expressions meet rules in a join on the first
+Each URL is expanded into the expressions a rule could have: suffixes of its host at a dot, followed by
+prefixes of its path, both only of the sizes that rules have. Expressions meet rules in a join on the first
 bytes of their SHA-256 digest; equal full digests confirm a match, and the longest rule decides.
 All of it is built-in Spark functions.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Hexadecimal digits of the digest that expressions and rules are joined on.
@@ -37,10 +37,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     listed = rules.where(F.col("host").isNotNull() & F.col("path").isNotNull()).groupBy("host", "path").agg(
         F.max("verdict").alias("verdict")
     )
-    # Paths that don't end in a slash can fit anywhere; their lengths are as few as URLs are short.
-    lengths = listed.where(~F.col("path").endswith("/")).agg(
-        F.collect_set(F.length("path")).alias("lengths")
-    ).first()["lengths"]
+    # What rules look like: only prefixes and suffixes of these sizes can fit, however long a URL is.
+    # Paths that end in a slash only fit at one.
+    at_slash = F.col("path").endswith("/")
+    sizes = listed.agg(
+        F.collect_set(F.size(F.split("host", "[.]"))).alias("labels"),
+        F.collect_set(F.when(at_slash, F.length("path"))).alias("at_slash"),
+        F.collect_set(F.when(~at_slash, F.length("path"))).alias("anywhere"),
+    ).first()
     digest = F.sha2(expression, 256)
     # Rules whose digests start alike share a row, so that the join keeps the number of expressions.
     by_prefix = listed.groupBy(F.substring(digest, 1, PREFIX_DIGITS).alias("prefix")).agg(
@@ -50,33 +54,30 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         )).alias("listed")
     )
 
-    hosts = F.expr("""
-        transform(sequence(1, size(split(host, '[.]'))),
-                  i -> array_join(slice(split(host, '[.]'), i, size(split(host, '[.]'))), '.'))
-    """)
-    any_length = F.array(*map(F.lit, lengths)).cast("array<int>")
-    paths = F.transform(
-        F.filter(
-            F.sequence(F.lit(0), F.length("path")),
-            lambda n: F.array_contains(any_length, n)
-            | ((n > 0) & (F.substring(F.col("path"), n, F.lit(1)) == "/")),
-        ),
-        lambda n: F.substring(F.col("path"), F.lit(1), n),
-    )
-    own = with_host_and_path(pages.select("page_id", "url"))
-    expanded = (
-        own.withColumn("url_host", F.explode(hosts))
-        .select("*", F.posexplode_outer(paths).alias("path_number", "url_path"))
-        .withColumn("digest", F.sha2(F.concat("url_host", "url_path"), 256))
-        .withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS))
+    def any_of(name: str) -> Column:
+        return F.array(*map(F.lit, sorted(sizes[name]))).cast("array<int>")
+
+    labels, length = F.split("host", "[.]"), F.length("path")
+    hosts = F.transform(
+        F.filter(any_of("labels"), lambda n: n <= F.size(labels)),
+        lambda n: F.array_join(F.slice(labels, F.size(labels) - n + 1, n), "."),
     )
-    match = F.filter("listed", lambda rule: rule["digest"] == F.col("digest"))
-    # The whole host with the first path stands for the row itself, so repeated rows can be counted.
-    is_row = (F.col("url_host") == F.col("host")) & (F.coalesce("path_number", F.lit(0)) == 0)
-    judged = expanded.join(by_prefix, "prefix", "left").groupBy("page_id", "url", "host", "path").agg(
-        F.max(F.get(match, F.lit(0))).alias("best"), F.count_if(is_row).alias("copies")
+    ends = F.concat(
+        F.filter(any_of("anywhere"), lambda n: n <= length),
+        F.filter(any_of("at_slash"), lambda n: (n <= length) & (F.substring(F.col("path"), n, F.lit(1)) == "/")),
     )
-    return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+    # Expressions carry the digest of their URL's host and path instead of the URL.
+    own = with_host_and_path(pages.select("page_id", "url")).select("page_id", "host", "path", digest.alias("url_key"))
+    expanded = own.select("url_key", "path", F.explode(hosts).alias("url_host"), ends.alias("ends")).select(
+        "url_key", F.explode(F.transform(
+            "ends", lambda n: F.sha2(F.concat("url_host", F.substring(F.col("path"), F.lit(1), n)), 256)
+        )).alias("digest")
+    ).withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS))
+    match = F.get(F.filter("listed", lambda rule: rule["digest"] == F.col("digest")), F.lit(0))
+    best = expanded.join(by_prefix, "prefix").select("url_key", match.alias("match")).where(
+        "match is not null"
+    ).groupBy("url_key").agg(F.max("match").alias("best"))
+    return own.join(best, "url_key", "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
     )
