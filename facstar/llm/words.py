@@ -10,6 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Bytes that are hashed at a time.
+PIECE_BYTES = 1 << 20
+
 _MULTIPLIER = 0x9E3779B97F4A7C15 ^ 0b110  # 3 modulo 4, so powers of it stay far apart
 
 
@@ -80,17 +83,31 @@ def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
-def find_words(texts: list[str]) -> Words:
-    encoded = [t.encode("utf-8", "replace") for t in texts]
-    data = b"\n".join([*encoded, b""])
-    raw = np.frombuffer(data, dtype=np.uint8)
-    inside = np.zeros(len(raw) + 2, dtype=np.int8)
-    inside[1:-1] = IS_WORD[raw]
-    edges = np.diff(inside)
+def _find_in_piece(inside: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the words in `raw`; `inside` tells which of its bytes belong to words."""
+    edges = np.diff(inside.view(np.int8), prepend=np.int8(0), append=np.int8(0))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     up, down = _power_tables(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(BYTE_VALUES[raw] * up[:len(raw)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    return starts, ends, mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def find_words(texts: list[str]) -> Words:
+    """The words of `texts`. Long texts are hashed in pieces, so memory grows with their words only."""
+    encoded = [t.encode("utf-8", "replace") for t in texts]
+    data = b"\n".join([*encoded, b""])
+    raw = np.frombuffer(data, dtype=np.uint8)
+    inside = IS_WORD[raw]
+    parts, begin = [], 0
+    while begin < len(raw):
+        end = min(begin + PIECE_BYTES, len(raw))
+        if end < len(raw):
+            end += int(np.argmin(inside[end:]))  # up to the end of the word; the data end outside of words
+        starts, ends, hashes = _find_in_piece(inside[begin:end], raw[begin:end])
+        parts.append((starts + begin, ends + begin, hashes))
+        begin = end
+    none = np.zeros(0, dtype=np.int64)
+    starts, ends, hashes = map(np.concatenate, zip(*parts)) if parts else (none, none, none.view(np.uint64))
     bounds = np.cumsum([0] + [len(e) + 1 for e in encoded])
     return Words(data, starts, ends, hashes, np.searchsorted(starts, bounds), bounds)
