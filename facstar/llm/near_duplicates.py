@@ -178,8 +178,26 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", class_id)
 
 
+def _keep_one_row_of_each_class(docs: DataFrame) -> DataFrame:
+    """Like `keep_one_of_each_class`, telling rows apart by their place instead of their doc_id."""
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    rows = checkpoint(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", document))
+    own_id = F.struct(F.col("document.doc_id").isNull().alias("missing"), "document.doc_id", F.col("doc_id").alias("row"))
+    kept = near_duplicate_classes(rows).join(rows.select("doc_id", own_id.alias("own")), "doc_id").groupBy("class_id").agg(
+        F.min("own")["row"].alias("doc_id")
+    )
+    return rows.join(kept, "doc_id", "left_semi").select("document.*")
+
+
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
-    """`docs` with one document, the one with the smallest doc_id, of each class of near duplicates."""
+    """`docs` with one row, the one with the smallest doc_id, of each class of near duplicates.
+
+    That holds for rows that repeat a doc_id, as in a table loaded twice, and for rows without one, too.
+    Every text without words, nulls included, stays.
+    """
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows != ids:
+        return _keep_one_row_of_each_class(docs)
     classes = near_duplicate_classes(docs)
     extra = classes.where("doc_id != class_id").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)

@@ -1,10 +1,12 @@
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
 
 from facstar.llm import contamination, language, quality
+from facstar.llm import words as word_tables
 from facstar.llm.url_rules import judge_urls
 from tests.llm.conftest import DOC_SCHEMA, ODD_TEXTS, PROSE, document_rows
 
@@ -197,3 +199,43 @@ def test_texts_in_no_learned_language_are_dropped(spark, sample_docs):
     assert language.keep_known_languages(rows, network).count() == 0
     labelled = sample_docs.where("lang is not null and length(text) > 100")
     assert language.keep_known_languages(labelled, network).count() >= 0.99 * labelled.count()
+
+
+def test_items_that_share_a_passage_are_compared_once(monkeypatch):
+    shared = "the quick brown fox jumps over the lazy dog while seven old mice sleep in the barn"
+    items = [(str(i), f"{shared} item{i} asks a question of its own") for i in range(400)]
+    index = contamination.WindowIndex(items)
+    index.overlaps([shared])
+    compared = []
+    monkeypatch.setattr(type(index.words), "text", lambda own, first, count, text=type(index.words).text: compared.append(1) or text(own, first, count))
+    found = index.overlaps([f"{shared} and "] * 50)
+    assert all(len(x["items"]) == 400 and x["hits"][0]["last"] == 17 for x in found)
+    assert len(compared) == 50 * 5  # the windows of the documents, not those of the items
+
+
+def test_long_urls_make_few_expressions(spark):
+    """Made-up addresses of thousands of dots and slashes; 300 of them would not fit if each prefix had a row."""
+    rules = spark.sql("select * from values ('com', '/', 'allow'), ('a.com', '/x/', 'block') as t(host, path, verdict)")
+    pages = spark.range(300).selectExpr("id page_id", "concat('http://', repeat('b.', 5000), 'a.com/', repeat('x/', 10000)) url")
+    got = judge_urls(pages, rules)
+    assert got.groupBy("rule", "verdict").count().collect() == [("a.com/x/", "block", 300)]
+
+
+@pytest.mark.parametrize("piece", [1, 7, 64])
+def test_words_are_the_same_in_pieces_of_any_size(monkeypatch, piece):
+    texts = ["", "one", *[t or "" for _, t in ODD_TEXTS if len(t or "") < 5000], "x" * 300, " a  b "]
+    want = word_tables.find_words(texts)
+    monkeypatch.setattr(word_tables, "PIECE_BYTES", piece)
+    got = word_tables.find_words(texts)
+    for name in ("starts", "ends", "hashes", "offsets", "text_starts"):
+        assert getattr(got, name).tolist() == getattr(want, name).tolist()
+
+
+def test_memory_for_a_long_text_is_bounded():
+    text = "some ordinary words of prose " * 700_000
+    word_tables.find_words(["warm up " * 200_000])
+    tracemalloc.start()
+    word_tables.find_words([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * len(text)

@@ -101,7 +101,7 @@ def test_near_duplicates_of_odd_documents(odd_docs, no_docs):
     assert got == sorted((str(i), 5 if i in same else i) for i, _ in ODD_TEXTS)
     kept = keep_one_of_each_class(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(str(i) for i, _ in ODD_TEXTS if i not in same - {5})
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(str(i) for i, t in ODD_TEXTS if i not in same - {5} and (i or not t))
     assert near_duplicate_classes(no_docs).collect() == []
 
 
@@ -230,3 +230,13 @@ def test_pipeline_packs_what_its_stages_keep(spark, data_dir):
     packed = corpus_pipeline.run(spark, f"{data_dir}/sf0.001").collect()
     kept = [p["doc_id"] for s in packed for p in s["pieces"] if p["start"] == 0]
     assert len(kept) == len(set(kept)) and 50 < len(kept) < 200
+
+
+def test_one_row_stays_of_documents_that_are_loaded_twice(spark):
+    """Made-up texts; ids repeat or are missing, and one column is named like a helper's."""
+    mill = "an old stone mill stands by the river and grinds the grain of the whole valley every autumn"
+    rows = [(1, mill, "a"), (2, f"{mill} again", "b"), (None, mill, "c"), (3, "something else entirely, and short", "d"), (4, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, document string")
+    kept = keep_one_of_each_class(docs.union(docs))
+    assert kept.columns == docs.columns
+    assert sorted(str(r.text)[:9] for r in kept.collect()) == ["None", "None", "an old st", "something"]
