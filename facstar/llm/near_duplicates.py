@@ -28,7 +28,7 @@ from facstar.llm.crowds import pairs_between_classes
 from facstar.llm.darts import dart_signatures
 from facstar.llm.words import Words, find_words, mix, window_hashes
 from facstar.operators.graph import connected_components
-from facstar.session import checkpoint
+from facstar.session import bounded_broadcast, checkpoint
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -129,7 +129,10 @@ def _first_pairs(crowded: DataFrame) -> DataFrame:
 
 
 def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (left, right) whose texts are similar, as edges (src, dst)."""
+    """The pairs (left, right), stored ones, whose texts are similar, as edges (src, dst)."""
+    # Most texts are in no pair; they are left out before texts are shuffled.
+    ids = pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
+    docs = docs.join(bounded_broadcast(ids), "doc_id", "left_semi")
     left = docs.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
     right = docs.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
     similarity = F.pandas_udf(_similarity_of_pairs, "double")
@@ -172,7 +175,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     rest = pairs_between_classes(groups, lambda ids: known.join(ids, "doc_id", "left_semi").mapInArrow(
         _shingle_sets, "doc_id long, shingles array<long>"
     ))
-    late = checkpoint(_links(rest.join(pairs, ["left", "right"], "left_anti"), known))
+    late = checkpoint(_links(checkpoint(rest.join(pairs, ["left", "right"], "left_anti")), known))
     if not late.isEmpty():
         classes = _classes(late.union(classes.where("doc_id != class_id")))
     return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", class_id)
