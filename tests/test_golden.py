@@ -10,8 +10,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from facstar.operators.cleaning import clean_records
-from facstar.operators.normalize import flatten
-from facstar.operators.star import Star
+from facstar.operators import star as star_module
+from facstar.operators.normalize import count_day_services, distinct_day_services, flatten
+from facstar.operators.star import Star, fact_partitions, join_fact_to_institutions
 from facstar.schema import RAW_COLUMNS, RAW_SCHEMA, SERVICE_COLUMNS
 
 RECORDS = {
@@ -90,3 +91,27 @@ def test_narrow_key_path_matches_broadcast_path(spark):
     finally:
         wide.release()
         narrow.release()
+
+
+def test_fact_partitions_grow_with_its_rows(spark, monkeypatch):
+    assert [fact_partitions(n, 4) for n in (0, 2**16, 2**18, 2**21, 2**24 + 1)] == [1, 1, 4, 4, 33]
+    monkeypatch.setattr(star_module, "FACT_ROWS_PER_TASK", 2)
+    cleaned = clean_records(raw_frame(spark))
+    assert count_day_services(cleaned) == distinct_day_services(cleaned, []).count() == 12
+    star = Star(cleaned)
+    try:
+        fact = star.fact()
+        assert (fact.rdd.getNumPartitions(), fact.count()) == (6, 12)
+    finally:
+        star.release()
+
+
+def test_fact_is_joined_without_sorting_it(spark):
+    star = Star(clean_records(raw_frame(spark)))
+    try:
+        joined = join_fact_to_institutions(star.fact(), star.institution.df, broadcast_limit=0)
+        names = {(r.institution_key, r.facility_name) for r in joined.collect()}
+        assert names == {(1, None), (2, "Alpha Clinic"), (3, "Beta Post"), (4, "Gamma Centre")}
+        assert "SortMergeJoin" not in joined._jdf.queryExecution().toString()
+    finally:
+        star.release()
