@@ -119,3 +119,15 @@ def test_service_regions_cover_each_located_facility(spark, data_dir):
     for members in by_region.values():
         assert len({m.state for m in members}) == 1
         assert all(m.region_facilities == len(members) for m in members)
+
+
+def test_items_with_common_words_meet_only_in_the_result(spark):
+    words = ["clinic", "general", "hospital", "mary", "st"]
+    rows = [(f"c{i:03d}", "b", words if i % 2 else words[::-1], f"n{i}") for i in range(80)]
+    rows += [("d1", "b", words[:4], "close"), ("d2", "b", ["x"], "far"), ("e1", None, words, "nowhere"), ("e2", None, words, "nowhere")]
+    items = spark.createDataFrame(rows, "id string, block string, words array<string>, name string")
+    for find in (exact_jaccard_pairs, minhash_jaccard_pairs):
+        pairs = find(items).collect()
+        assert len(pairs) == len({(r.id_a, r.id_b) for r in pairs}) == 80 * 79 // 2 + 80
+        assert all(r.id_a < r.id_b for r in pairs)
+        assert {(r.name_a, r.name_b, r.similarity) for r in pairs if r.id_b == "d1"} == {(f"n{i}", "close", 0.8) for i in range(80)}
