@@ -33,7 +33,8 @@ def facility_contents(store: WarehouseStore) -> DataFrame:
     for table, attributes in COMPARED.items():
         columns = [f"`{c}`" for c in attributes]
         if table == FACT_TABLE:
-            rows = fact.join(codes, INSTITUTION.key)
+            # A facility's days and services repeat its measures in many rows.
+            rows = fact.select(INSTITUTION.key, *columns).distinct().join(codes, INSTITUTION.key)
         elif table == INSTITUTION.table:
             rows = store.read(table, load_id).where("facility_code is not null")
         else:
