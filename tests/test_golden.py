@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from facstar.operators.cleaning import clean_records
 from facstar.operators import star as star_module
 from facstar.operators.normalize import count_day_services, distinct_day_services, flatten
-from facstar.operators.star import Star, fact_partitions, join_fact_to_institutions
+from facstar.operators.star import RECORD_LEVEL, Star, fact_partitions, join_fact_to_institutions
 from facstar.schema import RAW_COLUMNS, RAW_SCHEMA, SERVICE_COLUMNS
 
 RECORDS = {
@@ -93,6 +93,23 @@ def test_narrow_key_path_matches_broadcast_path(spark):
         narrow.release()
 
 
+def test_dimensions_looked_up_by_one_task_are_small_together(spark):
+    from facstar.session import checkpoint
+
+    cleaned = checkpoint(clean_records(raw_frame(spark)).withColumn("record_id", F.monotonically_increasing_id()))
+    wide = Star(cleaned)
+    sizes = {d.key: wide.keyed(d).size for d in RECORD_LEVEL}
+    # Each dimension is within the limit, but not all of them together.
+    tight = Star(cleaned, broadcast_limit=max(sizes.values()))
+    try:
+        assert sum(sizes[d.key] for d in tight.lookups()[0]) <= tight.broadcast_limit < sum(sizes.values())
+        a, b = wide.keyed_flat(), tight.keyed_flat()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    finally:
+        wide.release()
+        tight.release()
+
+
 def test_fact_partitions_grow_with_its_rows(spark, monkeypatch):
     assert [fact_partitions(n, 4) for n in (0, 2**16, 2**18, 2**21, 2**24 + 1)] == [1, 1, 4, 4, 33]
     monkeypatch.setattr(star_module, "FACT_ROWS_PER_TASK", 2)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from facstar.session import spread
+import facstar.session as session
+from facstar.session import record_partitions, spread
 
 
 def test_spread_leaves_split_inputs_alone(spark):
@@ -13,6 +14,13 @@ def test_spread_leaves_split_inputs_alone(spark):
     assert spread(narrow).count() == 100
 
 
+def test_shuffles_of_records_grow_with_them(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    assert record_partitions(spark.range(100)) == cores
+    monkeypatch.setattr(session, "RECORDS_PER_TASK", 3)
+    assert record_partitions(spark.range(100)) == max(cores, 34)
+
+
 def test_command_line_finds_jobs():
     import pytest
 
