@@ -18,7 +18,7 @@ from facstar.plans.matching import near_duplicate_facility_names
 from facstar.plans.records import raw_records
 from facstar.plans.reports import facilities
 from facstar.schema import COUNT_COLUMNS, MULTI_VALUED_COLUMNS, RAW_COLUMNS, RUN_COLUMN
-from facstar.session import bounded_broadcast, checkpoint
+from facstar.session import bounded_broadcast, checkpoint, record_partitions
 from facstar.sources.tables import read_gazetteer
 
 # Two codes with nearly the same name are one facility up to this distance.
@@ -70,14 +70,17 @@ def master_facility_list(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.size(value) > 0 if c in MULTI_VALUED_COLUMNS else value >= 0 if c in COUNT_COLUMNS else value.isNotNull()
 
     age = (-F.unix_micros(RUN_COLUMN)).alias("age")
+    # Spark sorts whole records to find the smallest of such values, so they are dealt out in parts of bounded size.
+    partitions = record_partitions(records)
     # First within each code, so that only one row per code meets its master code.
-    per_code = records.groupBy("facility_code").agg(
+    per_code = records.repartition(partitions, "facility_code").groupBy("facility_code").agg(
         *[F.min(F.when(known(c), F.struct(age, F.col(c).alias("value")))).alias(c) for c in fields],
         F.max(RUN_COLUMN).alias("last_seen"),
     )
-    merged = per_code.join(duplicate_codes(spark, source_dir), "facility_code", "left").groupBy(
-        F.coalesce("master_code", "facility_code").alias("master_code")
-    ).agg(
+    mastered = per_code.join(duplicate_codes(spark, source_dir), "facility_code", "left").withColumn(
+        "master_code", F.coalesce("master_code", "facility_code")
+    )
+    merged = mastered.repartition(partitions, "master_code").groupBy("master_code").agg(
         F.array_sort(F.collect_set("facility_code")).alias("codes"), *[F.min(c).alias(c) for c in fields],
         F.max("last_seen").alias("last_seen"),
     )
