@@ -123,6 +123,24 @@ def test_fact_partitions_grow_with_its_rows(spark, monkeypatch):
         star.release()
 
 
+def test_fact_shuffles_records_before_their_services_are_exploded(spark, monkeypatch):
+    monkeypatch.setattr(star_module, "FACT_ROWS_PER_TASK", 2)
+    few_names = Star(clean_records(raw_frame(spark)))
+    many_names = Star(clean_records(raw_frame(spark)), broadcast_limit=0)
+    try:
+        a, b = few_names.fact(), many_names.fact()
+        plan = a._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        shuffles = [x for x in plan.splitlines() if " Exchange " in x]
+        assert len(shuffles) == 1 and "rangepartitioning(institution_key" in shuffles[0] and "SS_key" not in shuffles[0]
+        rows = [tuple(r) for r in a.collect()]
+        assert len(rows) == 12 and sorted(rows, key=str) == sorted((tuple(r) for r in b.collect()), key=str)
+        for keys in ([r[0] for r in rows], [r.institution_key for r in b.collect()]):
+            assert keys == sorted(keys)
+    finally:
+        few_names.release()
+        many_names.release()
+
+
 def test_fact_is_joined_without_sorting_it(spark):
     star = Star(clean_records(raw_frame(spark)))
     try:
